@@ -146,3 +146,18 @@ def utc_hour_label(ts: Column) -> Column:
     day = F.floor(secs / 86400)
     date = F.date_from_unix_date(day.cast("int")).cast("string")
     return F.concat_ws("-", date, _pad2(F.floor((secs - day * 86400) / 3600)))
+
+
+def utc_iso_micros(ts: Column) -> Column:
+    """An instant as UTC ``yyyy-MM-ddTHH:mm:ss.SSSSSS`` with no zone suffix.
+
+    Built from epoch microseconds, independent of the session time zone.
+    """
+    micros = F.unix_micros(ts)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    in_day = micros - day * F.lit(86_400_000_000)
+    date = F.date_from_unix_date(day.cast("int")).cast("string")
+    secs = F.floor(in_day / 1_000_000)
+    frac = F.lpad((in_day % 1_000_000).cast("string"), 6, "0")
+    clock = F.concat_ws(":", _pad2(F.floor(secs / 3600)), _pad2(F.floor((secs % 3600) / 60)), _pad2(secs % 60))
+    return F.concat(date, F.lit("T"), clock, F.lit("."), frac)
