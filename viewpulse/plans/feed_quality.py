@@ -170,3 +170,127 @@ def late_view_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
     audited = topic_lateness(c, delay_seconds=10, window_seconds=60)
     return audited.select(*MESSAGE_POSITION, "view_id", "lag_seconds", "behind_watermark", "window_closed")
+
+
+# DuckDB statements of the same jobs, over the landed tables registered as
+# views under their names.  Tests compare each job with its statement.
+_M = common.CLASSIFIED_MESSAGES_SQL
+_L = common.CLASSIFIED_LINES_SQL
+
+VIEW_CLASSIFICATION_SQL = f"SELECT topic_partition, topic_offset, reject_reason FROM ({_M})"
+
+STRICT_REQUIRED_FIELDS_SQL = (
+    f"SELECT topic_partition, topic_offset, reject_reason FROM ({common.CLASSIFIED_MESSAGES_STRICT_SQL})"
+)
+
+LINES_CLASSIFICATION_SQL = f"SELECT file_name, line_no, reject_reason FROM ({_L})"
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', broker_time)) AS arrival_hour, reject_reason, count(*) AS messages
+FROM ({_M}) WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+CLASSIFICATION_TOTALS_SQL = f"""
+SELECT 'topic' AS source, coalesce(reject_reason, 'valid') AS outcome, count(*) AS rows FROM ({_M}) GROUP BY ALL
+UNION ALL
+SELECT 'files' AS source, coalesce(reject_reason, 'valid') AS outcome, count(*) AS rows FROM ({_L}) GROUP BY ALL
+"""
+
+MISSING_FIELD_VIEWS_SQL = f"""
+SELECT topic_partition, topic_offset,
+       concat_ws(',', {", ".join(f"CASE WHEN t_{f} IS NULL OR t_{f} = 'NULL' THEN '{f}' END" for f in P.DEFAULT_REQUIRED)}) AS missing
+FROM ({_M})
+WHERE status = 'object'
+  AND ({" OR ".join(f"t_{f} IS NULL OR t_{f} = 'NULL'" for f in P.DEFAULT_REQUIRED)})
+"""
+
+WRONG_TYPE_FIELDS_SQL = f"""
+WITH m AS ({_M}), fields AS (
+  SELECT topic_partition, topic_offset, trimmed, unnest({list(P.VIEW_FIELDS)}) AS field, status,
+         unnest([{", ".join(f"t_{f}" for f in P.VIEW_FIELDS)}]) AS t,
+         unnest([{", ".join(f"s_{f}" for f in P.VIEW_FIELDS)}]) AS s
+  FROM m WHERE status = 'object'
+)
+SELECT topic_partition, topic_offset, field, CAST(json_extract(trimmed, '$.' || field) AS VARCHAR) AS json_value
+FROM fields
+WHERE t IS NOT NULL AND t <> 'NULL' AND NOT CASE field
+    WHEN 'view_id' THEN t IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+    WHEN 'start_timestamp' THEN t = 'VARCHAR'
+    WHEN 'end_timestamp' THEN t = 'VARCHAR'
+    WHEN 'banner_id' THEN t = 'BIGINT' OR (t = 'UBIGINT' AND try_cast(s AS HUGEINT) <= 9223372036854775807)
+    ELSE t IN ('BIGINT', 'UBIGINT') AND try_cast(s AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+  END
+"""
+
+BAD_TIMESTAMP_VIEWS_SQL = f"""
+WITH m AS ({_M}), fields AS (
+  SELECT topic_partition, topic_offset, unnest(['start_timestamp', 'end_timestamp']) AS field,
+         unnest([s_start_timestamp, s_end_timestamp]) AS text
+  FROM m WHERE reject_reason = 'bad_timestamp'
+)
+SELECT topic_partition, topic_offset, field, text FROM fields
+WHERE NOT regexp_full_match(text, {common._SQL_TS})
+   OR try_cast(CASE WHEN regexp_matches(text, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN text ELSE text || 'Z' END AS TIMESTAMPTZ) IS NULL
+"""
+
+UNKNOWN_BODY_KEYS_SQL = f"""
+WITH k AS (SELECT unnest(json_keys(trimmed)) AS body_key FROM ({_M}) WHERE status = 'object')
+SELECT body_key, count(*) AS messages FROM k
+WHERE body_key NOT IN ({", ".join(f"'{f}'" for f in P.VIEW_FIELDS)}) GROUP BY ALL
+"""
+
+KEY_MISMATCH_MESSAGES_SQL = f"""
+SELECT topic_partition, topic_offset, try(decode(msg_key)) AS msg_key, view_id
+FROM ({_M})
+WHERE reject_reason IS NULL AND (msg_key IS NULL OR try(decode(msg_key)) <> view_id)
+"""
+
+REPEATED_MESSAGES_SQL = """
+SELECT value, count(*) AS rows, count(DISTINCT (topic_partition, topic_offset)) AS offsets
+FROM view_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+"""
+
+DUPLICATE_VIEW_IDS_SQL = f"""
+SELECT view_id, count(*) AS rows, count(DISTINCT (topic_partition, topic_offset)) AS offsets,
+       count(DISTINCT start_timestamp) AS starts
+FROM ({_M}) WHERE reject_reason IS NULL GROUP BY view_id HAVING count(*) > 1
+"""
+
+DUPLICATE_CAMPAIGN_KEYS_SQL = """
+SELECT campaign_id, count(*) AS rows, count(DISTINCT network_id) AS networks
+FROM campaigns WHERE campaign_id IS NOT NULL GROUP BY campaign_id HAVING count(*) > 1
+"""
+
+UNKNOWN_CAMPAIGN_VIEWS_SQL = f"""
+SELECT campaign_id, count(*) AS views FROM ({_M})
+WHERE reject_reason IS NULL
+  AND campaign_id NOT IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)
+GROUP BY campaign_id
+"""
+
+NETWORK_MISMATCH_VIEWS_SQL = f"""
+SELECT v.campaign_id, c.network_id, v.network_id AS view_network_id, count(*) AS views
+FROM ({_M}) v JOIN campaigns c ON v.campaign_id = c.campaign_id
+WHERE v.reject_reason IS NULL AND c.network_id IS NOT NULL AND v.network_id IS NOT NULL
+  AND c.network_id <> v.network_id
+GROUP BY ALL
+"""
+
+INGEST_MINUTE_COUNTS_SQL = f"""
+SELECT campaign_id, date_trunc('minute', timezone('UTC', broker_time)) AS arrival_minute, count(*) AS views
+FROM ({_M}) WHERE reject_reason IS NULL GROUP BY ALL
+"""
+
+LATE_VIEW_AUDIT_SQL = f"""
+WITH m AS ({_M}), w AS (
+  SELECT *, max(CASE WHEN reject_reason IS NULL THEN start_timestamp END) OVER (
+      ORDER BY broker_time, topic_partition, topic_offset
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) - INTERVAL 10 SECOND AS wm
+  FROM m
+)
+SELECT topic_partition, topic_offset, view_id,
+       (epoch_us(timezone('UTC', broker_time)) - epoch_us(start_timestamp)) / 1e6 AS lag_seconds,
+       coalesce(start_timestamp < wm, false) AS behind_watermark,
+       coalesce(time_bucket(INTERVAL 1 MINUTE, start_timestamp) + INTERVAL 1 MINUTE <= wm, false) AS window_closed
+FROM w WHERE reject_reason IS NULL
+"""

@@ -106,3 +106,64 @@ __all__ = [
     "stream_batch_reconciliation",
     "window_end",
 ]
+
+
+# DuckDB statements of the same jobs: the file order and watermarks with
+# ordinary window functions over all files.
+_REPLAY_SQL = f"""
+l AS ({common.CLASSIFIED_LINES_SQL}),
+files AS (
+  SELECT file_name, file_time,
+         max(CASE WHEN reject_reason IS NULL THEN start_timestamp END) AS file_max,
+         count(CASE WHEN reject_reason IS NULL THEN 1 END) AS lines
+  FROM l GROUP BY file_name, file_time
+),
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY file_time, file_name) AS file_seq,
+         max(file_max) OVER (ORDER BY file_time, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max,
+         max(file_max) OVER (ORDER BY file_time, file_name ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto_max
+  FROM files
+),
+marked AS (
+  SELECT l.*, coalesce(time_bucket(INTERVAL 1 MINUTE, l.start_timestamp) + INTERVAL 1 MINUTE
+                       <= o.before_max - INTERVAL 10 SECOND, false) AS late
+  FROM l JOIN ordered o USING (file_name, file_time) WHERE l.reject_reason IS NULL
+),
+final AS (SELECT max(upto_max) - INTERVAL 10 SECOND AS wm FROM ordered)
+"""
+
+_VIEW_COLS = "view_id, start_timestamp, end_timestamp, banner_id, campaign_id, network_id"
+
+WATERMARK_BY_FILE_SQL = f"""
+WITH {_REPLAY_SQL},
+dropped AS (SELECT file_name, count(*) AS dropped FROM marked WHERE late GROUP BY file_name)
+SELECT o.file_name, CAST(o.file_seq AS INTEGER) AS file_seq, o.upto_max - INTERVAL 10 SECOND AS watermark,
+       o.lines, coalesce(d.dropped, 0) AS dropped
+FROM ordered o LEFT JOIN dropped d USING (file_name)
+"""
+
+STREAM_LATE_DATA_SQL = f"""
+WITH {_REPLAY_SQL},
+r AS ({common.report_sql(f"SELECT {_VIEW_COLS} FROM marked WHERE NOT late")})
+SELECT r.* FROM r, final WHERE r.minute_timestamp + INTERVAL 1 MINUTE <= final.wm
+"""
+
+LATE_DROP_REPORT_SQL = f"""
+WITH {_REPLAY_SQL}
+SELECT m.campaign_id, c.network_id, time_bucket(INTERVAL 1 MINUTE, m.start_timestamp) AS minute_timestamp,
+       count(*) AS dropped
+FROM marked m JOIN campaigns c ON m.campaign_id = c.campaign_id
+WHERE m.late GROUP BY ALL
+"""
+
+STREAM_BATCH_RECONCILIATION_SQL = f"""
+WITH {_REPLAY_SQL},
+b AS ({common.report_sql(f"SELECT {_VIEW_COLS} FROM marked")}),
+s AS ({common.report_sql(f"SELECT {_VIEW_COLS} FROM marked WHERE NOT late")})
+SELECT b.campaign_id, b.network_id, b.minute_timestamp, b.total_count AS batch_count,
+       coalesce(s.total_count, 0) AS stream_count
+FROM b CROSS JOIN final
+LEFT JOIN s ON b.campaign_id = s.campaign_id AND b.network_id IS NOT DISTINCT FROM s.network_id
+          AND b.minute_timestamp = s.minute_timestamp
+WHERE b.minute_timestamp + INTERVAL 1 MINUTE <= final.wm AND coalesce(s.total_count, 0) <> b.total_count
+"""

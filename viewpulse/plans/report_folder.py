@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewpulse.operators import classify as C
 from viewpulse.operators.enrich import views
 from viewpulse.operators.report import with_partition_keys
-from viewpulse.plans import common
+from viewpulse.plans import common, view_reports
 from viewpulse.plans.view_reports import minute_report_of
 from viewpulse.session import run_folder
 from viewpulse.sinks import report_store as S
@@ -88,3 +88,39 @@ def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
         )
     S.compact_report(spark, out)
     return S.read_report(spark, out).select(*FOLDER_COLUMNS)
+
+
+# DuckDB statements of the same jobs.
+_REPORT = view_reports.BATCH_MINUTE_REPORT_SQL
+_FOLDER = f"""
+SELECT campaign_id, network_id, minute_timestamp, avg_duration, total_count,
+       network_id AS network_id_part, strftime(minute_timestamp, '%Y-%m-%d-%H-%M') AS minute_timestamp_part
+FROM ({_REPORT})
+"""
+
+PARTITIONED_REPORT_WRITE_SQL = _FOLDER
+
+REPORT_COMPACTION_SQL = _FOLDER
+
+REPORT_NETWORK_SLICE_SQL = f"""
+SELECT * FROM ({_FOLDER})
+WHERE network_id = 3 AND minute_timestamp >= TIMESTAMP '2025-03-03 12:00:00'
+  AND minute_timestamp < TIMESTAMP '2025-03-03 18:00:00'
+"""
+
+_EARLY = common.report_sql(
+    f"SELECT * FROM ({common.CLASSIFIED_MESSAGES_SQL}) WHERE reject_reason IS NULL "
+    "AND timezone('UTC', broker_time) < TIMESTAMP '2025-03-03 09:00:00'"
+)
+_IN_RANGE = "minute_timestamp >= TIMESTAMP '2025-03-03 06:00:00' AND minute_timestamp < TIMESTAMP '2025-03-03 09:00:00'"
+
+BACKFILL_REPORT_OVERWRITE_SQL = f"""
+WITH early AS ({_EARLY}), full_report AS ({_REPORT}), merged AS (
+  SELECT * FROM early WHERE NOT ({_IN_RANGE})
+  UNION ALL
+  SELECT * FROM full_report WHERE {_IN_RANGE}
+)
+SELECT campaign_id, network_id, minute_timestamp, avg_duration, total_count,
+       network_id AS network_id_part, strftime(minute_timestamp, '%Y-%m-%d-%H-%M') AS minute_timestamp_part
+FROM merged
+"""

@@ -194,3 +194,58 @@ def campaign_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         back = read_campaigns_csv(spark, path)
         parts.append(back.select(F.lit(layout).alias("layout"), "network_id", "campaign_id", "campaign_name"))
     return parts[0].unionByName(parts[1])
+
+
+# DuckDB statements of the same jobs, over the landed tables registered as
+# views under their names.  Tests compare each job with its statement.
+_M = common.CLASSIFIED_MESSAGES_SQL
+_L = common.CLASSIFIED_LINES_SQL
+_VIEWS = "view_id, start_timestamp, end_timestamp, banner_id, campaign_id, network_id"
+_VALID_MESSAGES = f"SELECT topic_partition, topic_offset, {_VIEWS} FROM ({_M}) WHERE reject_reason IS NULL"
+_VALID_LINES = f"SELECT file_name, line_no, {_VIEWS} FROM ({_L}) WHERE reject_reason IS NULL"
+
+PARSED_VIEWS_SQL = _VALID_MESSAGES
+
+JSON_ROUNDTRIP_SQL = _VALID_MESSAGES
+
+VIEW_DURATIONS_SQL = f"SELECT topic_partition, topic_offset, view_id, {common.VIEW_DURATION_SQL} AS duration FROM ({_VALID_MESSAGES})"
+
+NEGATIVE_DURATION_VIEWS_SQL = f"""
+SELECT topic_partition, topic_offset, view_id, start_timestamp, end_timestamp, {common.VIEW_DURATION_SQL} AS duration
+FROM ({_VALID_MESSAGES}) WHERE {common.VIEW_DURATION_SQL} < 0
+"""
+
+ENRICHED_VIEWS_SQL = f"""
+SELECT v.topic_partition, v.topic_offset, v.view_id, v.start_timestamp, v.end_timestamp, v.banner_id,
+       v.campaign_id, c.network_id, {common.VIEW_DURATION_SQL.replace('end_timestamp', 'v.end_timestamp').replace('start_timestamp', 'v.start_timestamp')} AS view_duration
+FROM ({_VALID_MESSAGES}) v JOIN campaigns c ON v.campaign_id = c.campaign_id
+"""
+
+BATCH_MINUTE_REPORT_SQL = common.report_sql(_VALID_MESSAGES)
+
+HOURLY_REPORT_SQL = common.report_sql(_VALID_MESSAGES, "hour", "hour_timestamp")
+
+REPORT_EVENT_NETWORK_SQL = common.report_sql(_VALID_MESSAGES, network="v.network_id")
+
+JSON_LINES_READ_SQL = _VALID_LINES
+
+TYPED_VIEW_PARSE_SQL = f"SELECT file_name, line_no, {_VIEWS} FROM ({_L}) WHERE status = 'object'"
+
+LINES_MINUTE_REPORT_SQL = common.report_sql(_VALID_LINES)
+
+ALL_CHANNELS_MINUTE_REPORT_SQL = common.report_sql(
+    f"SELECT {_VIEWS} FROM ({_VALID_MESSAGES}) UNION ALL SELECT {_VIEWS} FROM ({_VALID_LINES})"
+)
+
+LINES_QUARANTINE_SQL = f"SELECT file_name, line_no, raw AS value, reject_reason FROM ({_L}) WHERE reject_reason IS NOT NULL"
+
+QUARANTINE_REPLAY_SQL = f"""
+SELECT topic_partition, topic_offset, {_VIEWS} FROM ({_M})
+WHERE reject_reason IS NULL AND (t_network_id IS NULL OR t_network_id = 'NULL')
+"""
+
+CAMPAIGN_CSV_ROUNDTRIP_SQL = """
+SELECT 'network_first' AS layout, network_id, campaign_id, campaign_name FROM campaigns
+UNION ALL
+SELECT 'campaign_first' AS layout, network_id, campaign_id, campaign_name FROM campaigns
+"""
