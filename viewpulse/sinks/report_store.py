@@ -84,20 +84,20 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_FOLDER_SCHEMA).parquet(path)
 
 
-def _label(ts: datetime) -> str:
-    return ts.astimezone(timezone.utc).strftime("%Y-%m-%d-%H-%M")
+def _utc(ts: datetime) -> datetime:
+    """An instant as an aware UTC datetime; naive datetimes are read as UTC."""
+    if ts.tzinfo is None:
+        return ts.replace(tzinfo=timezone.utc)
+    return ts.astimezone(timezone.utc)
 
 
-def minute_labels(start: datetime, end: datetime) -> list[str]:
-    """Labels of the UTC minutes in ``[start, end)`` (both aware datetimes)."""
-    out = []
-    t = start.astimezone(timezone.utc).replace(second=0, microsecond=0)
-    if t < start:
-        t += timedelta(minutes=1)
-    while t < end:
-        out.append(_label(t))
-        t += timedelta(minutes=1)
-    return out
+def minute_label_at_or_after(ts: datetime) -> str:
+    """Label of the first UTC minute that starts at or after ``ts``."""
+    t = _utc(ts)
+    floor = t.replace(second=0, microsecond=0)
+    if floor < t:
+        floor += timedelta(minutes=1)
+    return floor.strftime("%Y-%m-%d-%H-%M")
 
 
 def slice_report(spark: SparkSession, path: str, network_id: int, start: datetime, end: datetime) -> DataFrame:
@@ -107,16 +107,11 @@ def slice_report(spark: SparkSession, path: str, network_id: int, start: datetim
     minutes they name), so only the selected network and minute directories
     are listed and read.
     """
-    first = minute_labels(start, end)[:1]
-    if not first:
-        return read_report(spark, path).limit(0)
-    last_excluded = _label(end.astimezone(timezone.utc).replace(second=0, microsecond=0)
-                           + (timedelta(minutes=1) if end.second or end.microsecond else timedelta(0)))
     report = read_report(spark, path)
     return report.filter(
         (F.col("network_id_part") == F.lit(network_id))
-        & (F.col("minute_timestamp_part") >= F.lit(first[0]))
-        & (F.col("minute_timestamp_part") < F.lit(last_excluded))
+        & (F.col("minute_timestamp_part") >= F.lit(minute_label_at_or_after(start)))
+        & (F.col("minute_timestamp_part") < F.lit(minute_label_at_or_after(end)))
     )
 
 
@@ -129,7 +124,7 @@ def overwrite_report_range(report: DataFrame, path: str, start: datetime, end: d
     are staged and moved in at job commit, so a failed run leaves the folder
     as it was.
     """
-    in_range = (F.col("minute_timestamp") >= F.lit(start)) & (F.col("minute_timestamp") < F.lit(end))
+    in_range = (F.col("minute_timestamp") >= F.lit(_utc(start))) & (F.col("minute_timestamp") < F.lit(_utc(end)))
     keyed = with_partition_keys(report.filter(in_range))
     (
         by_partition_keys(keyed)
@@ -202,5 +197,5 @@ __all__ = [
     "keyed_messages",
     "publish_files",
     "publish_kafka",
-    "minute_labels",
+    "minute_label_at_or_after",
 ]
