@@ -162,3 +162,20 @@ def test_report_plan_broadcasts_campaigns_and_stays_in_jvm(spark, data_dir):
     plan = minute_report_of(common.parsed_messages(spark, folder), common.campaigns(spark, folder))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_synthetic_views_are_repeatable_and_valid(spark):
+    from viewpulse.sinks.report_store import keyed_messages
+    from viewpulse.sources.synthetic import SAMPLE_CAMPAIGNS, synthetic_views
+
+    a = synthetic_views(spark, 500, seed=5, partitions=3)
+    b = synthetic_views(spark, 500, seed=5, partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+    rows = a.collect()
+    assert len({r.view_id for r in rows}) == 500
+    for r in rows:
+        assert 1 <= (r.end_timestamp - r.start_timestamp).total_seconds() <= 600
+        assert 1 <= r.banner_id <= 10 and r.campaign_id in SAMPLE_CAMPAIGNS and r.network_id is None
+    # encoded as keyed messages, every view classifies as valid and parses back unchanged
+    parsed = C.valid(C.classify(keyed_messages(a), "value")).select(*C.TYPED_VIEW_COLUMNS)
+    assert sorted(parsed.collect()) == sorted(rows)

@@ -122,7 +122,7 @@ def unknown_campaigns(views: DataFrame, campaigns: DataFrame) -> DataFrame:
     campaign id rather than one per view.
     """
     per_campaign = views.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("views"))
-    known = bounded_broadcast(campaigns.select("campaign_id").filter(F.col("campaign_id").isNotNull()).distinct())
+    known = bounded_broadcast(campaigns.select("campaign_id").filter(F.col("campaign_id").isNotNull())).distinct()
     return per_campaign.join(known, "campaign_id", "left_anti")
 
 

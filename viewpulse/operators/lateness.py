@@ -19,13 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.operators.enrich import bounded_broadcast
-
 _NONE = -(2**63)  # stands for "no earlier value" while taking minima
 
-# Carry tables hold one row per time bucket; broadcast them up to this size.
-CARRY_BROADCAST_ROWS = 5_000_000
-
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Ordered bucket number of an instant: whole ``bucket_seconds`` since the epoch."""
@@ -47,12 +42,6 @@ def earlier_max(
     must be non-decreasing along ``order`` (for example the time bucket of the
     leading order column).
     """
-    per_bucket = df.groupBy(bucket).agg(F.max(value).alias("__bucket_max"))
-    # One row per bucket: the carried maximum of all earlier buckets.
-    carry = per_bucket.select(
-        bucket,
-        F.max("__bucket_max").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
-    )
     within = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     peers = Window.partitionBy(bucket, *order)
     # The running maximum never decreases along the order, so the first of a
@@ -60,22 +49,32 @@ def earlier_max(
     # peers gives each of them the value of the rows before the whole group.
     ranked = df.withColumn("__run", F.coalesce(F.max(value).over(within), F.lit(_NONE)))
     ranked = ranked.withColumn("__run", F.min("__run").over(peers))
-    joined = ranked.join(bounded_broadcast(carry, CARRY_BROADCAST_ROWS), bucket, "left")
+    # Per-bucket maxima come from the rows already clustered by bucket (the
+    # shuffle is reused, the input is read once); each bucket then carries
+    # the maximum of all earlier buckets, a table of one row per bucket.
+    per_bucket = ranked.groupBy(bucket).agg(F.max(value).alias("__bucket_max"))
+    carry = per_bucket.select(
+        bucket,
+        F.max("__bucket_max").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
+    )
+    # Joined without a hint: adaptive execution measures the carry table
+    # after its shuffle and broadcasts it when small (the usual case).
+    joined = ranked.join(carry, bucket, "left")
     run = F.when(F.col("__run") != F.lit(_NONE), F.col("__run"))
     return joined.withColumn(out, F.greatest(run, F.col("__carry"))).drop("__run", "__carry")
 
 
 def ordinal(df: DataFrame, order: Sequence[str], bucket: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (rows must be unique in it)."""
-    counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = df.withColumn("__rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
+    counts = numbered.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         bucket,
         F.coalesce(
             F.sum("__n").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__before"),
     )
-    numbered = df.withColumn("__rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
-    joined = numbered.join(bounded_broadcast(offsets, CARRY_BROADCAST_ROWS), bucket, "left")
+    joined = numbered.join(offsets, bucket, "left")
     return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("int")).drop("__rn", "__before")
 
 
@@ -130,15 +129,14 @@ def window_end(ts: Column, window_seconds: int) -> Column:
     return F.timestamp_micros((F.floor(micros / F.lit(size)) + 1) * size)
 
 
-def mark_late_lines(
-    valid_lines: DataFrame,
-    watermarks: DataFrame,
-    window_seconds: int = 60,
-    broadcast_limit: int = CARRY_BROADCAST_ROWS,
-) -> DataFrame:
+def mark_late_lines(valid_lines: DataFrame, watermarks: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Add ``late``: the line's window had closed before its file arrived,
-    that is its window ends at or before ``watermark_before`` of its file."""
-    per_file = bounded_broadcast(watermarks.select("file_name", "file_time", "watermark_before"), broadcast_limit)
+    that is its window ends at or before ``watermark_before`` of its file.
+
+    The per-file table (one row per file) is joined without a hint; adaptive
+    execution broadcasts it when its measured size is small.
+    """
+    per_file = watermarks.select("file_name", "file_time", "watermark_before")
     joined = valid_lines.join(per_file, ["file_name", "file_time"], "left")
     late = F.coalesce(window_end(F.col("start_timestamp"), window_seconds) <= F.col("watermark_before"), F.lit(False))
     return joined.withColumn("late", late).drop("watermark_before")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from viewpulse.functions import payload as P
 from viewpulse.operators import audit as A
 from viewpulse.operators import classify as C
-from viewpulse.operators.enrich import bounded_broadcast
 from viewpulse.operators.lateness import topic_lateness
 from viewpulse.plans import common
 from viewpulse.plans.common import LINE_POSITION, MESSAGE_POSITION
@@ -143,9 +142,9 @@ def offset_range_replay(
     """Replay the topic from a point in time: per partition, every message from
     the first offset whose broker time is at or after ``since``.
 
-    The start offsets are one small aggregate (a row per partition), joined
-    back by broadcast; the messages themselves are read once more, filtered,
-    with no shuffle.
+    The start offsets are one small aggregate (a row per partition); adaptive
+    execution measures it and broadcasts it, so the messages themselves are
+    read once more and filtered without a shuffle.
     """
     m = common.messages(spark, folder)
     starts = (
@@ -153,7 +152,7 @@ def offset_range_replay(
         .groupBy("topic_partition")
         .agg(F.min("topic_offset").alias("__start"))
     )
-    replay = m.join(bounded_broadcast(starts), "topic_partition").filter(F.col("topic_offset") >= F.col("__start"))
+    replay = m.join(starts, "topic_partition").filter(F.col("topic_offset") >= F.col("__start"))
     return replay.select(
         *MESSAGE_POSITION,
         "broker_time",

@@ -22,7 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must name storage every executor can reach; the
     jobs keep staging tables, stream checkpoints and outputs below it.  When it
-    is unset (a local session, a test) a fresh local folder is made and set.
+    is unset in a local session (a test, a laptop) a fresh local folder is
+    made and set; on a cluster an unset folder is an error, since a
+    machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="viewpulse-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

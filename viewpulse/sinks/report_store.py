@@ -27,11 +27,6 @@ from viewpulse.operators.report import with_partition_keys
 
 PARTITION_KEYS = ("network_id_part", "minute_timestamp_part")
 
-# A report writes one file into each of many small partition directories.
-# Into a new folder, task output is committed straight to its directory
-# instead of being moved a second time at job commit.
-FRESH_FOLDER_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 # Schema of the report folder, partition columns included.  Giving it to the
 # reader fixes the partition column types: the label stays text, never a date.
 REPORT_FOLDER_SCHEMA = StructType(
@@ -73,7 +68,6 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
     (
         by_partition_keys(keyed)
         .write.mode(mode)
-        .options(**FRESH_FOLDER_COMMIT)
         .partitionBy(*PARTITION_KEYS)
         .parquet(path)
     )

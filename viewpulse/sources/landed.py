@@ -65,8 +65,12 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be parsed by a single task.  Large inputs already have
     more splits than cores and pass through untouched, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
