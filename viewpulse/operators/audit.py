@@ -82,15 +82,24 @@ def duplicate_view_ids(views: DataFrame) -> DataFrame:
     """View ids used by more than one valid message.
 
     ``rows``: messages with the id; ``offsets``: distinct (partition, offset)
-    pairs; ``starts``: distinct start instants.
+    pairs; ``starts``: distinct start instants.  The views are read once into
+    counts per (id, position, start); both distinct counts fold that table,
+    whose shuffle is shared, and a hot id reaches each fold as pre-aggregated
+    partial rows.
     """
-    per_message = views.groupBy("view_id", "topic_partition", "topic_offset").agg(F.count(F.lit(1)).alias("__n"))
-    counts = per_message.groupBy("view_id").agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("offsets")
-    ).filter(F.col("rows") > 1)
+    cells = views.groupBy("view_id", "topic_partition", "topic_offset", "start_timestamp").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    counts = (
+        cells.groupBy("view_id", "topic_partition", "topic_offset")
+        .agg(F.sum("__n").alias("__n"))
+        .groupBy("view_id")
+        .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("offsets"))
+        .filter(F.col("rows") > 1)
+    )
     starts = (
-        views.select("view_id", "start_timestamp")
-        .distinct()
+        cells.groupBy("view_id", "start_timestamp")
+        .agg(F.lit(1).alias("__one"))
         .groupBy("view_id")
         .agg(F.count(F.lit(1)).alias("starts"))
     )

@@ -52,7 +52,10 @@ def earlier_max(
     # Per-bucket maxima come from the rows already clustered by bucket (the
     # shuffle is reused, the input is read once); each bucket then carries
     # the maximum of all earlier buckets, a table of one row per bucket.
-    per_bucket = ranked.groupBy(bucket).agg(F.max(value).alias("__bucket_max"))
+    # (The maximum is taken over a window output, which keeps the optimizer
+    # from pruning the window and aggregating a second scan of the input.)
+    bucket_max = F.max(F.greatest(F.col(value), F.col("__run")))
+    per_bucket = ranked.groupBy(bucket).agg(F.when(bucket_max != F.lit(_NONE), bucket_max).alias("__bucket_max"))
     carry = per_bucket.select(
         bucket,
         F.max("__bucket_max").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
@@ -67,7 +70,9 @@ def earlier_max(
 def ordinal(df: DataFrame, order: Sequence[str], bucket: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (rows must be unique in it)."""
     numbered = df.withColumn("__rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
-    counts = numbered.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
+    # The last row number of a bucket is its row count; reading it from the
+    # window output reuses the window's shuffle instead of a second scan.
+    counts = numbered.groupBy(bucket).agg(F.max("__rn").alias("__n"))
     offsets = counts.select(
         bucket,
         F.coalesce(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewpulse.functions import payload as P
 from viewpulse.operators import classify as C
 from viewpulse.operators.enrich import views
-from viewpulse.session import use_utc
+from viewpulse.session import run_folder, use_utc
 from viewpulse.sources.landed import (
     read_campaigns,
     read_view_log_lines,
@@ -169,3 +169,15 @@ SELECT v.campaign_id, {network} AS network_id,
 FROM views v JOIN campaigns c ON v.campaign_id = c.campaign_id
 GROUP BY ALL
 """
+
+
+def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the checkpoint root and read it back.
+
+    Jobs that use the same parsed rows in several branches read this table
+    instead: the JSON is parsed once, and the lineage is cut, so a lost
+    executor later recomputes from the table rather than from the raw feed.
+    """
+    path = f"{run_folder(spark, job)}/staged"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -29,8 +29,12 @@ WINDOW_SECONDS = 60
 
 def replay_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(per-file watermarks, valid lines marked ``late``) for the landed files."""
-    classified = common.classified_lines(spark, folder).select(
-        "file_name", "file_time", "line_no", "reject_reason", *C.TYPED_VIEW_COLUMNS
+    classified = common.staged(
+        spark,
+        common.classified_lines(spark, folder).select(
+            "file_name", "file_time", "line_no", "reject_reason", *C.TYPED_VIEW_COLUMNS
+        ),
+        "file_replay",
     )
     marks = file_watermarks(classified, DELAY_SECONDS)
     lines = mark_late_lines(C.valid(classified), marks, WINDOW_SECONDS)
