@@ -40,8 +40,9 @@ REJECT_REASONS = (EMPTY_PAYLOAD, MALFORMED_JSON, WRONG_TYPE, MISSING_FIELD, BAD_
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
-# White space around a body, including a byte-order mark and carriage returns.
-_EDGE_SPACE = r"^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+# White space trimmed around a body: space, tab, line feed, vertical tab,
+# form feed, carriage return and the byte-order mark.
+_EDGE_SPACE = " \t\n\x0b\x0c\r\ufeff"
 
 
 def decode_utf8(raw: Column) -> Column:
@@ -55,7 +56,7 @@ def is_utf8(text: Column) -> Column:
 
 def strip_edges(text: Column) -> Column:
     """Remove white space, byte-order marks and carriage returns at both ends."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(_EDGE_SPACE))
 
 
 def parse_document(trimmed: Column) -> Column:

@@ -111,12 +111,22 @@ def duplicate_view_ids(views: DataFrame) -> DataFrame:
 def repeated_bodies(messages: DataFrame) -> DataFrame:
     """Message bodies found in more than one row: ``rows`` holding it and
     ``offsets``, its distinct (partition, offset) positions.  ``rows`` above
-    ``offsets`` means a landing repeat; ``offsets`` above 1 a producer retry."""
-    per_message = (
-        messages.filter(F.col("value").isNotNull())
-        .groupBy("value", "topic_partition", "topic_offset")
-        .agg(F.count(F.lit(1)).alias("__n"))
+    ``offsets`` means a landing repeat; ``offsets`` above 1 a producer retry.
+
+    Bodies are large and nearly all unique, so they are not shuffled whole:
+    a first pass groups 32-byte digests to find the digests seen more than
+    once, and only bodies with such a digest are then grouped by their exact
+    bytes.  A body with a unique digest is a unique body, so the result is
+    exact.
+    """
+    bodies = messages.filter(F.col("value").isNotNull()).select(
+        "topic_partition", "topic_offset", "value", F.sha2(F.col("value"), 256).alias("__digest")
+    )
+    repeated = (
+        bodies.groupBy("__digest").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__digest")
     )
+    candidates = bodies.join(repeated, "__digest", "left_semi")
+    per_message = candidates.groupBy("value", "topic_partition", "topic_offset").agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_message.groupBy("value")
         .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("offsets"))
