@@ -168,18 +168,28 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, **options
     return reader.parquet(path)
 
 
-def kafka_view_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def kafka_view_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
+) -> DataFrame:
     """The live view topic as a stream, in the landed-message layout.
 
-    Needs the Kafka connector on the classpath.
+    ``min_partitions`` splits the offset ranges of each trigger over at least
+    that many tasks, so parsing keeps every core busy without a shuffle of
+    the raw bodies.  Needs the Kafka connector on the classpath.
     """
-    raw = (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
