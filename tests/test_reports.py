@@ -10,12 +10,14 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.operators import audit as A
 from viewpulse.operators import classify as C
 from viewpulse.operators.enrich import enrich, join_campaigns
-from viewpulse.operators.lateness import earlier_max, file_watermarks, time_bucket
+from viewpulse.operators import lateness
+from viewpulse.operators.lateness import earlier_max, file_watermarks, ordinal, time_bucket
 from viewpulse.operators.report import window_report, with_partition_keys
 from viewpulse.sinks import report_store as S
 
@@ -71,7 +73,9 @@ def test_report_totals_equal_joined_rows(spark, data_dir):
     assert report.agg(F.sum("total_count")).first()[0] == enriched.count()
 
 
-def test_earlier_max_matches_brute_force(spark):
+@pytest.mark.parametrize("group", [1024, 2])
+def test_earlier_max_matches_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(lateness, "_BUCKETS_PER_GROUP", group)
     rnd = random.Random(7)
     rows = []
     for i in range(300):
@@ -89,6 +93,16 @@ def test_earlier_max_matches_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("group", [1024, 3])
+def test_ordinal_numbers_rows_in_order(spark, monkeypatch, group):
+    monkeypatch.setattr(lateness, "_BUCKETS_PER_GROUP", group)
+    rnd = random.Random(3)
+    keys = sorted({(rnd.randint(0, 40), rnd.randint(0, 1000)) for _ in range(200)})
+    df = spark.createDataFrame(keys, "t long, k long").withColumn("b", (F.col("t") / 4).cast("long"))
+    got = sorted((r.t, r.k, r.n) for r in ordinal(df, ["t", "k"], "b", "n").collect())
+    assert got == [(t, k, i + 1) for i, (t, k) in enumerate(keys)]
+
+
 def test_file_watermarks(spark):
     base = datetime(2024, 1, 1)
     lines = spark.createDataFrame(

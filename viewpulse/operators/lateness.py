@@ -27,6 +27,37 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
+# Buckets per group when carrying values across buckets: the only step that
+# sees all buckets in one task handles one row per group of this many.
+_BUCKETS_PER_GROUP = 1024
+
+
+def _carry(per_bucket: DataFrame, bucket: str, value: str, out: str, agg) -> DataFrame:
+    """For each bucket, ``agg`` (max or sum) of ``value`` over all earlier buckets.
+
+    Two levels again: within groups of consecutive buckets, then across the
+    groups, so no single task orders every bucket.
+    """
+    group = F.floor(F.col(bucket) / F.lit(_BUCKETS_PER_GROUP))
+    earlier = Window.unboundedPreceding
+    keyed = per_bucket.withColumn("__group", group)
+    inside = keyed.withColumn(
+        "__inside", agg(value).over(Window.partitionBy("__group").orderBy(bucket).rowsBetween(earlier, -1))
+    )
+    groups = keyed.groupBy("__group").agg(agg(value).alias("__total"))
+    across = groups.select(
+        "__group", agg("__total").over(Window.orderBy("__group").rowsBetween(earlier, -1)).alias("__across")
+    )
+    joined = inside.join(across, "__group", "left")
+    if agg is F.sum:
+        combined = F.when(
+            F.col("__inside").isNull() & F.col("__across").isNull(), F.lit(None)
+        ).otherwise(F.coalesce(F.col("__inside"), F.lit(0)) + F.coalesce(F.col("__across"), F.lit(0)))
+    else:
+        combined = F.greatest(F.col("__inside"), F.col("__across"))
+    return joined.select(bucket, combined.alias(out))
+
+
 def earlier_max(
     df: DataFrame,
     value: str,
@@ -56,10 +87,7 @@ def earlier_max(
     # from pruning the window and aggregating a second scan of the input.)
     bucket_max = F.max(F.greatest(F.col(value), F.col("__run")))
     per_bucket = ranked.groupBy(bucket).agg(F.when(bucket_max != F.lit(_NONE), bucket_max).alias("__bucket_max"))
-    carry = per_bucket.select(
-        bucket,
-        F.max("__bucket_max").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"),
-    )
+    carry = _carry(per_bucket, bucket, "__bucket_max", "__carry", F.max)
     # Joined without a hint: adaptive execution measures the carry table
     # after its shuffle and broadcasts it when small (the usual case).
     joined = ranked.join(carry, bucket, "left")
@@ -72,12 +100,9 @@ def ordinal(df: DataFrame, order: Sequence[str], bucket: str, out: str) -> DataF
     numbered = df.withColumn("__rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
     # The last row number of a bucket is its row count; reading it from the
     # window output reuses the window's shuffle instead of a second scan.
-    counts = numbered.groupBy(bucket).agg(F.max("__rn").alias("__n"))
-    offsets = counts.select(
-        bucket,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__before"),
+    counts = numbered.groupBy(bucket).agg(F.max("__rn").cast("long").alias("__n"))
+    offsets = _carry(counts, bucket, "__n", "__before", F.sum).withColumn(
+        "__before", F.coalesce(F.col("__before"), F.lit(0))
     )
     joined = numbered.join(offsets, bucket, "left")
     return joined.withColumn(out, (F.col("__before") + F.col("__rn")).cast("int")).drop("__rn", "__before")
