@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps that work on batch and streaming input alike."""

@@ -1,0 +1 @@
+"""Writers: the partitioned report folder, the quarantine and keyed messages."""

@@ -1,0 +1 @@
+"""Readers of the landed feed, the campaign dimension and synthetic views."""
