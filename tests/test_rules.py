@@ -73,6 +73,10 @@ CASES = [
     (_with(banner_id=True), "wrong_type"),
     (_with(banner_id=2**63), "wrong_type"),
     (_with(view_id=1.5), "wrong_type"),
+    (_with(view_id=7.0), "wrong_type"),
+    (_with(view_id=-100.0), "wrong_type"),
+    (_with(view_id=12345678901234567890123), None),
+    (_with(campaign_id=7.0), "wrong_type"),
     (_with(view_id={"a": 1}), "wrong_type"),
     (_with(start_timestamp=20240501), "wrong_type"),
     (_with(start_timestamp=None, campaign_id="10"), "wrong_type"),

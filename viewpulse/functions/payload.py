@@ -89,10 +89,25 @@ def is_json_integer(jtype: Column) -> Column:
     return (jtype == F.lit("BIGINT")) | jtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
-def type_ok(name: str, value: Column, jtype: Column) -> Column:
-    """True when a present value has the type its field allows."""
+def type_ok(name: str, value: Column, jtype: Column, body: Column | None = None) -> Column:
+    """True when a present value has the type its field allows.
+
+    A Variant stores ``7.0`` as a whole decimal, like an integer too large
+    for 64 bits.  Only ``view_id`` accepts integers of any size, so for it
+    alone such a decimal is checked against its JSON text in ``body`` (a
+    second look at the body, done only for these rare values).
+    """
     if name == "view_id":
-        return (jtype == F.lit("STRING")) | is_json_integer(jtype)
+        whole_decimal = jtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        if body is None:
+            integer_text = F.lit(True)
+        else:
+            integer_text = F.get_json_object(body, "$.view_id").rlike(r"^-?[0-9]+$")
+        return (
+            (jtype == F.lit("STRING"))
+            | (jtype == F.lit("BIGINT"))
+            | F.when(whole_decimal, F.coalesce(integer_text, F.lit(False))).otherwise(F.lit(False))
+        )
     if name in ("start_timestamp", "end_timestamp"):
         return jtype == F.lit("STRING")
     if name == "banner_id":

@@ -106,7 +106,7 @@ def field_present(name: str) -> Column:
 
 
 def field_type_ok(name: str) -> Column:
-    return P.type_ok(name, F.col(_v(name)), F.col(_t(name)))
+    return P.type_ok(name, F.col(_v(name)), F.col(_t(name)), F.col(_TRIM))
 
 
 def field_wrong_type(name: str) -> Column:
