@@ -193,3 +193,33 @@ def test_synthetic_views_are_repeatable_and_valid(spark):
     # encoded as keyed messages, every view classifies as valid and parses back unchanged
     parsed = C.valid(C.classify(keyed_messages(a), "value")).select(*C.TYPED_VIEW_COLUMNS)
     assert sorted(parsed.collect()) == sorted(rows)
+
+
+def _by_campaign(row):
+    return row[1]
+
+
+def test_campaign_csv_round_trip_keeps_every_name(spark, scratch):
+    from viewpulse.sources.landed import read_campaigns_csv, write_campaigns_csv
+
+    # made-up campaign names covering the awkward cases of a hand-kept file
+    rows = [
+        (1, 10, "Plain"),
+        (1, 11, " padded  "),
+        (2, 12, 'quote " inside'),
+        (2, 13, "comma, inside"),
+        (None, 14, "no network"),
+        (3, 15, None),
+        (3, 16, ""),
+        (4, 17, "line\nbreak"),
+        (4, 18, "Café 中文"),
+        (5, 19, "x" * 5000),
+    ]
+    campaigns = spark.createDataFrame(rows, "network_id int, campaign_id int, campaign_name string")
+    for i, order in enumerate(
+        (["network_id", "campaign_id", "campaign_name"], ["campaign_id", "campaign_name", "network_id"])
+    ):
+        path = f"{scratch}/csv{i}"
+        write_campaigns_csv(campaigns, path, order)
+        back = read_campaigns_csv(spark, path).collect()
+        assert sorted((tuple(r) for r in back), key=_by_campaign) == sorted(rows, key=_by_campaign)

@@ -107,6 +107,12 @@ _CSV_OPTIONS = {
 }
 
 
+# A quoted empty field ("") is an empty name, an unquoted empty field a null.
+# The reader marks quoted empties with this text (no name holds NUL
+# characters) and turns it back into "" after parsing.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def write_campaigns_csv(campaigns: DataFrame, path: str, columns: list[str]) -> None:
     """Write the dimension as header CSV with the given column order."""
     campaigns.select(*columns).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
@@ -119,11 +125,18 @@ def read_campaigns_csv(spark: SparkSession, path: str) -> DataFrame:
     order their columns differently read the same.  No schema is imposed on
     the file itself, which would bind columns by position.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("inferSchema", "false")
+        .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    name = F.col("campaign_name").cast("string")
     return raw.select(
-        F.col("network_id").cast("int").alias("network_id"),
-        F.col("campaign_id").cast("int").alias("campaign_id"),
-        F.col("campaign_name").cast("string").alias("campaign_name"),
+        F.col("network_id").try_cast("int").alias("network_id"),
+        F.col("campaign_id").try_cast("int").alias("campaign_id"),
+        F.when(name == F.lit(_EMPTY_MARK), F.lit("")).otherwise(name).alias("campaign_name"),
     )
 
 
