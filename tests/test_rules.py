@@ -167,3 +167,16 @@ def test_labels_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.m == "2025-03-03-23-59"
     assert row.iso == "2025-03-03T23:59:30.000000"
+
+
+def test_iso_and_labels_across_the_epoch(spark):
+    texts = ["1969-12-31T23:59:59.999999Z", "1970-01-01T00:00:00Z", "2025-03-03T09:05:07.000001+02:00", "9999-12-31T23:59:59.5Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(P.timestamp_instant(F.col("s")).alias("t"))
+    rows = df.select(P.utc_iso_micros(F.col("t")).alias("iso"), P.utc_minute_label(F.col("t")).alias("m")).collect()
+    assert [r.iso for r in rows] == [
+        "1969-12-31T23:59:59.999999",
+        "1970-01-01T00:00:00.000000",
+        "2025-03-03T07:05:07.000001",
+        "9999-12-31T23:59:59.500000",
+    ]
+    assert [r.m for r in rows] == ["1969-12-31-23-59", "1970-01-01-00-00", "2025-03-03-07-05", "9999-12-31-23-59"]
