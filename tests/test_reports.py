@@ -223,3 +223,25 @@ def test_campaign_csv_round_trip_keeps_every_name(spark, scratch):
         write_campaigns_csv(campaigns, path, order)
         back = read_campaigns_csv(spark, path).collect()
         assert sorted((tuple(r) for r in back), key=_by_campaign) == sorted(rows, key=_by_campaign)
+
+
+def test_landed_json_lines_reader(spark, scratch):
+    from viewpulse.sources.landed import read_landed_json_lines
+
+    os.makedirs(f"{scratch}/landing")
+    # made-up landed files: a byte-order mark with CRLF endings, a last line
+    # without a line feed, and an empty file
+    with open(f"{scratch}/landing/a.jsonl", "wb") as f:
+        f.write('﻿{"a":1}\r\n\r\n{"b":2}\r\n'.encode())
+    with open(f"{scratch}/landing/b.jsonl", "wb") as f:
+        f.write(b'{"c":3}\n{"d":')
+    open(f"{scratch}/landing/c.jsonl", "wb").close()
+    rows = read_landed_json_lines(spark, f"{scratch}/landing").collect()
+    got = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.value) for r in rows)
+    assert got == [
+        ("a.jsonl", 1, '﻿{"a":1}\r'),
+        ("a.jsonl", 2, "\r"),
+        ("a.jsonl", 3, '{"b":2}\r'),
+        ("b.jsonl", 1, '{"c":3}'),
+        ("b.jsonl", 2, '{"d":'),
+    ]

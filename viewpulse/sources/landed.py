@@ -13,7 +13,7 @@ The campaign dimension is a small hand-kept table (``network_id``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -53,6 +53,13 @@ CAMPAIGN_SCHEMA = StructType(
 )
 
 
+
+def lines_of(text: Column) -> Column:
+    """The lines of a file's text: split on line feeds, without the empty
+    piece after a final line feed; an empty file has no lines."""
+    body = F.regexp_replace(text, r"\n$", "")
+    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
+
 def table_path(folder: str, name: str) -> str:
     """Path of a landed table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -159,7 +166,7 @@ def read_landed_json_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = files.select(
         "file_name",
         "file_time",
-        F.posexplode(F.split(F.regexp_replace("text", r"\n$", ""), "\n")).alias("pos", "value"),
+        F.posexplode(lines_of(F.col("text"))).alias("pos", "value"),
     )
     return lines.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value", "file_time"
