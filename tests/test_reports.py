@@ -245,3 +245,28 @@ def test_landed_json_lines_reader(spark, scratch):
         ("b.jsonl", 1, '{"c":3}'),
         ("b.jsonl", 2, '{"d":'),
     ]
+
+
+def test_backfill_replaces_only_its_range_and_is_idempotent(spark, scratch):
+    schema = "campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long"
+    first = spark.createDataFrame(
+        [(1, 3, datetime(2025, 3, 3, 5, 59), 1.0, 1), (1, 3, datetime(2025, 3, 3, 6, 0), 1.0, 1), (2, 4, datetime(2025, 3, 3, 9, 0), 1.0, 1)],
+        schema,
+    )
+    full = spark.createDataFrame(
+        [
+            (1, 3, datetime(2025, 3, 3, 5, 59), 9.0, 9),
+            (1, 3, datetime(2025, 3, 3, 6, 0), 2.0, 2),
+            (5, 3, datetime(2025, 3, 3, 8, 59), 3.0, 3),
+            (2, 4, datetime(2025, 3, 3, 9, 0), 9.0, 9),
+        ],
+        schema,
+    )
+    path = f"{scratch}/report"
+    S.write_report(first, path)
+    start, end = datetime(2025, 3, 3, 6), datetime(2025, 3, 3, 9)
+    S.overwrite_report_range(full, path, start, end)
+    once = sorted(S.read_report(spark, path).drop("network_id_part", "minute_timestamp_part").collect())
+    assert [(r.campaign_id, r.minute_timestamp.hour, r.total_count) for r in once] == [(1, 5, 1), (1, 6, 2), (2, 9, 1), (5, 8, 3)]
+    S.overwrite_report_range(full, path, start, end)
+    assert sorted(S.read_report(spark, path).drop("network_id_part", "minute_timestamp_part").collect()) == once
