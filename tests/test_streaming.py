@@ -11,6 +11,7 @@ import json
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.operators import classify as C
@@ -19,6 +20,7 @@ from viewpulse.operators.enrich import enrich
 from viewpulse.operators.report import window_report
 from viewpulse.sinks.report_store import read_report
 from viewpulse.streaming.file_streams import run_landing_report
+from viewpulse.streaming.view_streams import supervise
 
 
 def _view(i: int, start: str, campaign: int = 10) -> str:
@@ -112,3 +114,23 @@ def test_stream_restarted_per_file_matches_replay(spark, scratch):
     assert replayed, "the scenario closes at least one window"
     assert marked.filter("late").count() >= 1, "the scenario drops at least one late line"
     assert datetime(2024, 5, 1, 10, 0) in {m for _, m, _ in streamed}
+
+
+def test_supervisor_stops_the_other_query_when_one_fails(spark, scratch):
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    healthy = (
+        spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        .writeStream.format("noop").option("checkpointLocation", f"{scratch}/ok")
+        .trigger(processingTime="1 second").start()
+    )
+    failing = (
+        spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        .writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch}/bad")
+        .trigger(processingTime="1 second").start()
+    )
+    with pytest.raises(Exception):
+        supervise([healthy, failing], poll_seconds=0.2)
+    assert not healthy.isActive and not failing.isActive
