@@ -76,3 +76,13 @@ def test_stream_quarantine_holds_every_reject(spark, data_dir):
     got = sorted(((r.topic_partition, r.topic_offset), r.reject_reason, r.value) for r in rows)
     assert got == want
     assert all(r.parsed_value is not None for r in rows)
+
+
+def test_stream_ingest_counts_every_valid_view_once(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/sf0.001"
+    counts = streams.stream_ingest_minute(spark, folder)
+    valid = [m for m in _messages(data_dir, "sf0.001") if R.reason(m["value"]) is None]
+    assert counts.agg(F.sum("views")).first()[0] == len(valid)
+    assert counts.select("campaign_id").distinct().count() == len({json.loads(m["value"].decode())["campaign_id"] for m in valid})
