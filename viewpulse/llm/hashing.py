@@ -45,15 +45,20 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * powers[1, : len(data) + 1 - width])
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words of a text in order; A-Z count as a-z, words end at ASCII white space."""
+def word_tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and last byte of every word in order; A-Z count as a-z, words end at ASCII white space."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), dtype=np.uint8)
     if not len(data):
-        return np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64), data
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(inside))
-    return span_hashes(data, edges[::2], edges[1::2])
+    return span_hashes(data, edges[::2], edges[1::2]), data[edges[1::2] - 1]
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of the words of a text in order."""
+    return word_tokens(text)[0]
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

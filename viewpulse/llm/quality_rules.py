@@ -62,7 +62,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_upper", "n_dup_lines",
         F.coalesce(F.expr(covered), F.lit(0)).cast("bigint").alias("n_repeat_words"),
         F.size("lines").cast("bigint").alias("n_lines"),
-    )
+    )
 
 
 def with_features(statistics: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def _bin(value: Column, edges: list[float]) -> Column:
 def learn_decision_list(
     labelled: DataFrame, features: tuple[str, ...] = FEATURES, bad: str = "bad", bins: int = 32, max_rules: int = 8,
     max_conditions: int = 3, min_precision: float = 0.95, min_covered: int = 5,
-) -> DecisionList:
+) -> DecisionList:
     """Learn rules that reject rows whose ``bad`` column is true.
 
     ``labelled`` holds the features, ``bad`` and ``held_out`` (rows used for
