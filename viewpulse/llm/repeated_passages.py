@@ -21,9 +21,9 @@ from viewpulse.llm.hashing import span_hashes, window_hashes
 from viewpulse.llm.tables import read_table, stage
 
 SEED = 40
-# Seeds of more differing regions than this are compared by window hashes, which any number of tasks can share.
-CROWD = 200
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
+# A seed with more differing regions than fit into one block is compared by window hashes, which any number of tasks can share.
+CROWD = BLOCK_BYTES // 160
 SPANS = "doc_id bigint, start int, stop int"
 
 
