@@ -26,6 +26,7 @@ from viewpulse.llm.tables import read_table, stage
 BAND, BANDS = 5, 24
 REGISTERS = BAND * BANDS
 SHINGLE = 5
+MEMBERS = 512
 # Registers are exponents of BASE; RATE and LIMIT make them cover sets of 1 to 10**18 elements.
 BASE, RATE, LIMIT = 1.001, 20.0, 65_534
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,15 +126,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(similar("ea", "eb")).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 85, slack: float = 0.2, centres: int = 2) -> DataFrame:
+def _links_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links between members (band, doc, component, elements) of one band that are in different components.
+
+    A band is compared in blocks of at most about ``MEMBERS`` by ``MEMBERS``, each a task's
+    matrix product of shingle incidences, so only links leave the task.
+    """
+
+    def incidence(members: pd.DataFrame, columns: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(members), len(columns)), dtype=np.float32)
+        for i, elements in enumerate(members["elements"]):
+            values = np.frombuffer(elements, dtype=np.uint64)
+            at = np.searchsorted(columns, values)
+            inside = at < len(columns)
+            out[i, at[inside][columns[at[inside]] == values[inside]]] = 1
+        return out
+
+    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        left, right = members[members["part"] == key[1]], members[members["part"] == key[2]]
+        values, times = np.unique(np.frombuffer(b"".join(members["elements"]), dtype=np.uint64), return_counts=True)
+        values = values[times > 1]
+        both = np.zeros((len(left), len(right)))
+        for lo in range(0, len(values), 4096):
+            columns = values[lo : lo + 4096]
+            both += incidence(left, columns) @ incidence(right, columns).T
+        sizes = [part["elements"].str.len().to_numpy() // 8 for part in (left, right)]
+        similar = 100 * both >= percent * (sizes[0][:, None] + sizes[1][None, :] - both)
+        similar &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
+        a, b = np.nonzero(similar)
+        return pd.DataFrame({"a": left["doc"].to_numpy()[a], "b": right["doc"].to_numpy()[b]})
+
+    parts = members.groupBy("band").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts"))
+    dealt = members.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    keyed = dealt.select("band", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "doc", "component", "elements")
+    return keyed.groupBy("band", "x", "y").applyInPandas(compare, "a bigint, b bigint").distinct()
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = 85, slack: float = 0.2) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard
     similarity of at least ``percent`` / 100.  Documents with equal sets are
     handled as one.  Within a group that shares a band, members are first
-    compared with a centre, ``centres`` times over, which joins copies of one text
-    without forming all pairs; only members still in different components are then
-    compared with each other.  Null and empty texts have no shingles and no links.
+    compared with the one that shares most bands, which joins copies of one text
+    without forming all pairs; members still in different components are then
+    compared with each other in blocks.  Null and empty texts have no shingles
+    and no links.
     """
     sketches = stage(sketch_documents(documents), "sketches")
     classes = stage(
@@ -145,38 +184,26 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, slack: float
     width = 2 * BAND
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)])
     bands = classes.select("doc", F.explode(keys).alias("band"))
-    several = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    several = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(bands.join(several, "band"), "shared-bands")
-    similar = shared.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stage(_shingle_sets(documents.select("doc_id", "text").join(similar, "doc_id", "left_semi")), "shingle-sets")
-
-    links = components = None
-    tested = []
-    for turn in range(centres + 1):
-        rows = shared.withColumn("component", F.col("doc"))
-        if components is not None:
-            found = components.withColumnRenamed("component", "known")
-            rows = shared.join(found, F.col("doc") == F.col("node"), "left").select("band", "doc", F.coalesce("known", "doc").alias("component"))
-        centre = F.min(F.struct(F.xxhash64("doc", F.lit(turn)).alias("h"), "doc", "component")).alias("centre")
-        open_bands = rows.groupBy("band").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        if turn < centres:
-            pairs = rows.join(open_bands.select("band", "centre"), "band").where("component != centre.component")
-            pairs = pairs.select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
-        else:
-            rest = stage(rows.join(open_bands.select("band"), "band"), "open-bands")
-            other = rest.select("band", F.col("doc").alias("other"), F.col("component").alias("its"))
-            pairs = rest.join(other, "band").where("component < its").select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b"))
-        pairs = pairs.distinct()
-        for done in tested:
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "candidate-pairs")
-        tested.append(pairs)
-        new = stage(_confirmed(_likely(pairs, classes, percent / 100 - slack), sets, percent), "similar-pairs")
-        links = new if links is None else links.unionByName(new)
-        if turn < centres or not new.isEmpty():
-            components = stage(connected_components(links), "components")
-
-    of_set = classes.join(components, classes.doc == components.node, "left").select("set_key", F.coalesce("component", "doc").alias("found"))
+    # The text that others were copied from agrees with more of them than they do with each other.
+    standing = stage(shared.groupBy("doc").agg(F.sum("n").alias("standing")), "standing")
+    sets = stage(_shingle_sets(documents.select("doc_id", "text").join(standing.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")), "shingle-sets")
+
+    centres = shared.join(standing, "doc").groupBy("band").agg(F.max(F.struct("standing", "doc")).alias("centre"))
+    pairs = shared.join(centres, "band").where("doc != centre.doc").select(F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"))
+    links = stage(_confirmed(_likely(pairs.distinct(), classes, percent / 100 - slack), sets, percent), "centre-links")
+    components = stage(connected_components(links), "components").withColumnRenamed("component", "known")
+
+    rows = shared.join(components, F.col("doc") == F.col("node"), "left").select("band", "doc", F.coalesce("known", "doc").alias("component"))
+    # Bands of two have been compared already.
+    unsettled = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    members = rows.join(unsettled.where("low != high AND n > 2").select("band"), "band").join(sets, F.col("doc") == F.col("doc_id"))
+    more = stage(_links_within(members, percent), "member-links")
+    if not more.isEmpty():
+        components = stage(connected_components(links.unionByName(more)), "components").withColumnRenamed("component", "known")
+
+    of_set = classes.join(components, classes.doc == components.node, "left").select("set_key", F.coalesce("known", "doc").alias("found"))
     return sketches.join(of_set, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
 
 
