@@ -1,8 +1,8 @@
 """Document rates that bring a corpus to target token weights per domain.
 
 A classifier trained on the labels table gives every document a share in each
-domain.  Rates say how often each document should appear; they are at least 0
-and make the expected tokens of every domain match its target in the least
+domain.  Rates say how often each document should appear; they are at least 0,
+bounded so that a scarce domain is not repeated without end, and make the expected tokens of every domain match its target in the least
 squares sense.  Each projected-gradient step needs one sum per domain over the
 documents, and a document's rate follows from its own shares and the steps so
 far, so nothing but a few numbers per step reaches the driver.
@@ -66,8 +66,8 @@ def domain_shares(documents: DataFrame, labels: DataFrame, sample_rows: int = 20
     return fitted.transform(_words(documents)).withColumn("found", vector_to_array("probability")).select("doc_id", "n_words", shares.alias("shares"))
 
 
-def fit_rates(shares: DataFrame, targets: dict[str, float], steps: int = 50, tolerance: float = 1e-4) -> DataFrame:
-    """Adds ``rate`` >= 0 to a stored table with ``n_words`` and ``shares``.
+def fit_rates(shares: DataFrame, targets: dict[str, float], most: float = 4.0, steps: int = 30, tolerance: float = 1e-3) -> DataFrame:
+    """Adds ``rate``, from 0 to ``most``, to a stored table with ``n_words`` and ``shares``.
 
     ``targets`` gives each domain's share of all words; the total stays as it is.
     Starts from rate 1 and steps along the gradient of the squared difference,
@@ -85,7 +85,7 @@ def fit_rates(shares: DataFrame, targets: dict[str, float], steps: int = 50, tol
 
     def rate() -> Column:
         change = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in taken])
-        return F.aggregate(change, F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r + along(step)))
+        return F.aggregate(change, F.lit(1.0), lambda r, step: F.least(F.lit(float(most)), F.greatest(F.lit(0.0), r + along(step))))
 
     def along(step: Column) -> Column:
         return sum((step[i] * F.get("shares", F.lit(i)) for i in range(size)), F.lit(0.0))
