@@ -58,6 +58,13 @@ CASES = [
     ("﻿ \r", "empty_payload"),
     ("﻿" + json.dumps(BASE) + "\r", None),
     (json.dumps(BASE)[:-1], "malformed_json"),
+    (json.dumps(BASE) + " " + json.dumps(BASE), "malformed_json"),
+    (json.dumps(BASE) + "\n" + json.dumps(BASE), "malformed_json"),
+    (json.dumps(BASE) + " xx}", "malformed_json"),
+    (json.dumps(BASE)[:-1] + ', "other": 1, "other": 2}', None),
+    (_with(view_id=10**39 + 7), None),
+    (_with(start_timestamp="2024-05-01 09:00:05\n"), "bad_timestamp"),
+    (_with(start_timestamp="0000-05-01 09:00:05"), "bad_timestamp"),
     ("null", "malformed_json"),
     ("42", "malformed_json"),
     ("[]", "malformed_json"),

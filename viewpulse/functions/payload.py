@@ -37,8 +37,8 @@ REJECT_REASONS = (EMPTY_PAYLOAD, MALFORMED_JSON, WRONG_TYPE, MISSING_FIELD, BAD_
 
 # Accepted timestamp text: date, 'T' or space, time, 1-6 fraction digits,
 # then optionally 'Z' or a +HH:MM / -HH:MM offset.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+TIMESTAMP_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # White space trimmed around a body: space, tab, line feed, vertical tab,
 # form feed, carriage return and the byte-order mark.
@@ -60,13 +60,19 @@ def strip_edges(text: Column) -> Column:
 
 
 def parse_document(trimmed: Column) -> Column:
-    """Parse trimmed text as a JSON object into a Variant, or null.
+    """Parse trimmed text that starts as a JSON object into a Variant; see :func:`document`.
 
-    ``try_parse_json`` stops after the first complete value, so text after the
-    closing brace is caught by requiring the object to end the body.
+    ``try_parse_json`` stops after the first complete value, so the text is parsed
+    as the first element of an array whose second element is the text's digest.
     """
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(trimmed))
+    framed = F.concat(F.lit("["), trimmed, F.lit(',"'), F.md5(trimmed), F.lit('"]'))
+    return F.when(trimmed.startswith("{"), F.try_parse_json(framed))
+
+
+def document(parsed: Column, trimmed: Column) -> Column:
+    """The object that :func:`parse_document` read, or null if the text is not exactly one object."""
+    digest = F.try_variant_get(parsed, "$[1]", "string")
+    return F.when(digest == F.md5(trimmed), F.variant_get(parsed, "$[0]", "variant"))
 
 
 def field(doc: Column, name: str) -> Column:
@@ -93,12 +99,12 @@ def type_ok(name: str, value: Column, jtype: Column, body: Column | None = None)
     """True when a present value has the type its field allows.
 
     A Variant stores ``7.0`` as a whole decimal, like an integer too large
-    for 64 bits.  Only ``view_id`` accepts integers of any size, so for it
-    alone such a decimal is checked against its JSON text in ``body`` (a
+    for 64 bits, and integers of over 38 digits as doubles.  Only ``view_id`` accepts integers of any size, so for it
+    alone such a number is checked against its JSON text in ``body`` (a
     second look at the body, done only for these rare values).
     """
     if name == "view_id":
-        whole_decimal = jtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        whole_decimal = jtype.rlike(r"^DECIMAL\([0-9]+,0\)$") | (jtype == F.lit("DOUBLE"))
         if body is None:
             integer_text = F.lit(True)
         else:
@@ -116,6 +122,11 @@ def type_ok(name: str, value: Column, jtype: Column, body: Column | None = None)
     return (jtype == F.lit("BIGINT")) & F.try_variant_get(value, "$", "int").isNotNull()
 
 
+def view_id_text(value: Column, jtype: Column, body: Column) -> Column:
+    """A view id as text; one too long for a decimal is taken from the body's JSON text."""
+    return F.when(jtype == F.lit("DOUBLE"), F.get_json_object(body, "$.view_id")).otherwise(F.variant_get(value, "$", "string"))
+
+
 def timestamp_instant(text: Column) -> Column:
     """Read accepted timestamp text as an instant; text without a zone is UTC.
 
@@ -170,8 +181,9 @@ def utc_iso_micros(ts: Column) -> Column:
     Built from epoch microseconds, independent of the session time zone.
     """
     micros = F.unix_micros(ts)
-    day = F.floor(micros / F.lit(86_400_000_000))
-    in_day = micros - day * F.lit(86_400_000_000)
+    # The remainder comes first: large quotients are not exact as doubles.
+    in_day = F.pmod(micros, F.lit(86_400_000_000))
+    day = F.round((micros - in_day) / F.lit(86_400_000_000))
     date = F.date_from_unix_date(day.cast("int")).cast("string")
     secs = F.floor(in_day / 1_000_000)
     frac = F.lpad((in_day % 1_000_000).cast("string"), 6, "0")

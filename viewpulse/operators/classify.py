@@ -54,6 +54,7 @@ TYPED_VIEW_COLUMNS = ("view_id", "start_timestamp", "end_timestamp", "banner_id"
 _TEXT = "__text"
 _TRIM = "__trim"
 _DOC = "__doc"
+_PARSED = "__parsed"
 
 
 def _v(name: str) -> str:
@@ -80,16 +81,18 @@ def read_bodies(df: DataFrame, body: Column | str) -> DataFrame:
     parsed = F.struct(
         text.alias(_TEXT),
         trimmed.alias(_TRIM),
-        F.when(P.is_utf8(text), P.parse_document(trimmed)).alias(_DOC),
+        F.when(P.is_utf8(text), P.parse_document(trimmed)).alias(_PARSED),
     )
-    out = df.select("*", F.inline(F.array(parsed)))
+    # A repeated key is legal JSON; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    out = df.select("*", F.inline(F.array(parsed))).withColumn(_DOC, P.document(F.col(_PARSED), F.col(_TRIM)))
     values = {_v(f): P.field(F.col(_DOC), f) for f in P.VIEW_FIELDS}
     out = out.withColumns(values)
     return out.withColumns({_t(f): P.json_type(F.col(_v(f))) for f in P.VIEW_FIELDS})
 
 
 def drop_working(df: DataFrame) -> DataFrame:
-    return df.drop(_TEXT, _TRIM, _DOC, *[_v(f) for f in P.VIEW_FIELDS], *[_t(f) for f in P.VIEW_FIELDS])
+    return df.drop(_TEXT, _TRIM, _DOC, _PARSED, *[_v(f) for f in P.VIEW_FIELDS], *[_t(f) for f in P.VIEW_FIELDS])
 
 
 def is_empty() -> Column:
@@ -142,7 +145,7 @@ def typed_fields() -> dict[str, Column]:
     """Each view field read with its type, null when absent or unreadable."""
     ok = {f: field_present(f) & field_type_ok(f) for f in P.VIEW_FIELDS}
     return {
-        "view_id": F.when(ok["view_id"], F.variant_get(F.col(_v("view_id")), "$", "string")),
+        "view_id": F.when(ok["view_id"], P.view_id_text(F.col(_v("view_id")), F.col(_t("view_id")), F.col(_TRIM))),
         "start_timestamp": F.when(ok["start_timestamp"], P.timestamp_instant(timestamp_text("start_timestamp"))),
         "end_timestamp": F.when(ok["end_timestamp"], P.timestamp_instant(timestamp_text("end_timestamp"))),
         "banner_id": F.when(ok["banner_id"], F.variant_get(F.col(_v("banner_id")), "$", "bigint")),
@@ -155,7 +158,7 @@ def parsed_value() -> Column:
     """The quarantine's view of a body: readable fields, timestamps as text."""
     ok = {f: field_present(f) & field_type_ok(f) for f in P.VIEW_FIELDS}
     return F.struct(
-        F.when(ok["view_id"], F.variant_get(F.col(_v("view_id")), "$", "string")).alias("view_id"),
+        F.when(ok["view_id"], P.view_id_text(F.col(_v("view_id")), F.col(_t("view_id")), F.col(_TRIM))).alias("view_id"),
         F.when(ok["start_timestamp"], timestamp_text("start_timestamp")).alias("start_timestamp"),
         F.when(ok["end_timestamp"], timestamp_text("end_timestamp")).alias("end_timestamp"),
         F.when(ok["banner_id"], F.variant_get(F.col(_v("banner_id")), "$", "bigint")).alias("banner_id"),

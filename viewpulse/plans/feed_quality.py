@@ -142,9 +142,9 @@ def offset_range_replay(
     """Replay the topic from a point in time: per partition, every message from
     the first offset whose broker time is at or after ``since``.
 
-    The start offsets are one small aggregate (a row per partition); adaptive
-    execution measures it and broadcasts it, so the messages themselves are
-    read once more and filtered without a shuffle.
+    The start offsets are one small aggregate with a row per topic partition.
+    It is broadcast, so the messages are read once more and filtered without a
+    shuffle.
     """
     m = common.messages(spark, folder)
     starts = (
@@ -152,7 +152,7 @@ def offset_range_replay(
         .groupBy("topic_partition")
         .agg(F.min("topic_offset").alias("__start"))
     )
-    replay = m.join(starts, "topic_partition").filter(F.col("topic_offset") >= F.col("__start"))
+    replay = m.join(F.broadcast(starts), "topic_partition").filter(F.col("topic_offset") >= F.col("__start"))
     return replay.select(
         *MESSAGE_POSITION,
         "broker_time",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -97,14 +98,19 @@ def minute_label_at_or_after(ts: datetime) -> str:
 def slice_report(spark: SparkSession, path: str, network_id: int, start: datetime, end: datetime) -> DataFrame:
     """One network's report rows for minutes in ``[start, end)``.
 
-    The filter is stated on the partition columns (labels sort like the
-    minutes they name), so only the selected network and minute directories
-    are listed and read.
+    Only the network's own directory is listed, and labels sort like the minutes
+    they name, so only the selected minutes are read.  A network without a
+    report has no rows.
     """
-    report = read_report(spark, path)
+    reader = spark.read.schema(REPORT_FOLDER_SCHEMA).option("basePath", path)
+    try:
+        report = reader.parquet(f"{path}/network_id_part={network_id}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        report = spark.createDataFrame([], REPORT_FOLDER_SCHEMA)
     return report.filter(
-        (F.col("network_id_part") == F.lit(network_id))
-        & (F.col("minute_timestamp_part") >= F.lit(minute_label_at_or_after(start)))
+        (F.col("minute_timestamp_part") >= F.lit(minute_label_at_or_after(start)))
         & (F.col("minute_timestamp_part") < F.lit(minute_label_at_or_after(end)))
     )
 

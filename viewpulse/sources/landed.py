@@ -65,33 +65,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parsing JSON is CPU-bound; a small landed table that sits in one row group
-    would otherwise be parsed by a single task.  Rows are hashed on their
-    position ``keys`` into one partition per core (a fixed count, so adaptive
-    execution does not pack them back together).  Large inputs already have
-    more splits than cores and pass through untouched, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
-        return df
-    if splits < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def read_view_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed topic: one row per message, repeats kept."""
-    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), "topic_partition", "topic_offset")
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def read_view_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the landed JSON-line files, one row per line."""
-    return spread(spark.read.schema(LINE_SCHEMA).parquet(path), "file_name", "line_no")
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def read_campaigns(spark: SparkSession, path: str) -> DataFrame:
