@@ -17,6 +17,7 @@ from viewpulse.llm.near_duplicates import near_duplicate_groups
 from viewpulse.llm.packing import load_tokenizer, pack_documents, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics, text_statistics
 from viewpulse.llm.repeated_passages import cut_repeats
+from viewpulse.llm.stages import cut_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, band string, node bigint"
 
@@ -82,6 +83,15 @@ def test_repeated_passages_match_every_window(documents, nothing):
     assert cut_repeats(nothing).count() == 0
 
 
+def test_texts_cut_within_a_character_go_on(spark):
+    shared = "".join(chr(0x4E00 + i * 7) for i in range(60))
+    # The first bytes of "你" and "佰" are equal, so the repeated passage ends within a character.
+    rows = [(1, f"one {shared}你 end"), (2, f"two {shared}佰 tail"), (3, "untouched \ufffd text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: rows[0][1], 2: "two tail", 3: rows[2][1]}
+
+
 def test_packing_keeps_every_token_once(documents, nothing):
     encoder = load_tokenizer(read_ranks())
     pieces = pack_documents(documents, read_ranks(), window=64).collect()

@@ -31,7 +31,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A cut can fall within a character; what is left of it is dropped.
     """
     left = cut_repeats(docs)
-    text = F.replace(F.try_validate_utf8(F.col("kept")), F.lit("�"), F.lit(""))
+    whole = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(whole), whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
     cut = left.select(F.col("doc_id").alias("of"), text.alias("left"))
     rest = docs.join(cut, F.col("doc_id") == F.col("of")).where("left != ''")
     changed = {"text": F.col("left"), "n_chars": F.length("left")}
