@@ -159,15 +159,71 @@ def test_report_folder_round_trip_slice_and_compaction(spark, scratch):
     # append a second file into the same partitions, then compact
     with_partition_keys(report.limit(2)).write.mode("append").partitionBy(*S.PARTITION_KEYS).parquet(path)
     before = sorted(S.read_report(spark, path).collect())
-    S.compact_report(spark, path)
-    after = sorted(S.read_report(spark, path).collect())
-    assert before == after
-    for folder, _, files in os.walk(path):
+    S.compact_report(spark, path, f"{scratch}/compacted")
+    after = sorted(S.read_report(spark, f"{scratch}/compacted").collect())
+    assert before == after == sorted(S.read_report(spark, path).collect())
+    for folder, _, files in os.walk(f"{scratch}/compacted"):
         data = [f for f in files if f.endswith(".parquet")]
         if "minute_timestamp_part=" in folder:
             assert len(data) == 1, folder
 
 
+def test_folder_written_by_a_stream_can_be_compacted(spark, scratch):
+    from viewpulse.streaming.view_streams import start_report
+
+    schema = "campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long"
+    for campaign in (1, 2):
+        rows = spark.createDataFrame([(campaign, 3, datetime(2025, 3, 3, 12), 1.0, 1)], schema)
+        rows.write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/landing")
+        start_report(stream, f"{scratch}/report", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+    S.compact_report(spark, f"{scratch}/report", f"{scratch}/compacted")
+    assert sorted(r.campaign_id for r in S.read_report(spark, f"{scratch}/compacted").collect()) == [1, 2]
+    assert S.read_report(spark, f"{scratch}/report").count() == 2
+
+
+def test_quarantine_replay_forgives_only_missing_fields(spark, scratch):
+    from viewpulse.plans.view_reports import replay_quarantine
+
+    view = '{"view_id":"%s","start_timestamp":"2025-03-03 10:00:00","end_timestamp":"2025-03-03 10:00:05","banner_id":1%s}'
+    # the second body was not UTF-8 before it was decoded for the quarantine
+    rows = [
+        (0, 1, view % ("a", ',"campaign_id":5'), "missing_field"),
+        (0, 2, view % ("b\ufffd", ',"campaign_id":5'), "malformed_json"),
+        (0, 3, view % ("c", ""), "missing_field"),
+    ]
+    quarantined = spark.createDataFrame(rows, "topic_partition int, topic_offset long, value string, reject_reason string")
+    S.write_quarantine(quarantined, f"{scratch}/quarantine")
+    replay_quarantine(spark, f"{scratch}/quarantine", f"{scratch}/input", f"{scratch}/remaining")
+    assert [r.view_id for r in spark.read.parquet(f"{scratch}/input").collect()] == ["a"]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/remaining").collect()) == rows[1:]
+
+
+def test_wrong_values_are_listed_as_sent(spark):
+    body = '{"view_id":{"b":1,"a":2},"banner_id":7.0,"campaign_id":"10","network_id":true}'
+    found = A.wrong_type_fields(A.inspect(spark.createDataFrame([(body,)], "value string")), [])
+    assert {r.field: r.json_value for r in found.collect()} == {
+        "view_id": '{"b":1,"a":2}', "banner_id": "7.0", "campaign_id": '"10"', "network_id": "true",
+    }
+
+
+def test_audits_parse_the_feed_once_and_shuffle_bodies_at_most_once(spark, data_dir):
+    from viewpulse.plans import feed_quality
+
+    def plan(job):
+        return job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert "parse_json" not in plan(feed_quality.duplicate_view_ids).lower()
+        assert "parse_json" not in plan(feed_quality.late_view_audit).lower()
+        replay = feed_quality.offset_range_replay(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in replay and "SortMergeJoin" not in replay
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_report_plan_broadcasts_campaigns_and_stays_in_jvm(spark, data_dir):
     from viewpulse.plans import common
     from viewpulse.plans.view_reports import minute_report_of

@@ -19,7 +19,7 @@ from viewpulse.operators.lateness import file_watermarks, mark_late_lines
 from viewpulse.operators.enrich import enrich
 from viewpulse.operators.report import window_report
 from viewpulse.sinks.report_store import read_report
-from viewpulse.streaming.file_streams import run_landing_report
+from viewpulse.streaming.file_streams import dropped_late_rows, landed_line_stream, run_landing_report, start_line_report
 from viewpulse.streaming.view_streams import supervise
 
 
@@ -78,6 +78,45 @@ def test_watermark_and_restart_scenario(spark, scratch):
     assert seen[3] == {"09:00": 3, "09:01": 3}
 
 
+def test_late_rows_are_counted_by_the_stream(spark, scratch):
+    campaigns = spark.createDataFrame([(1, 10, "Campaign 10")], "network_id int, campaign_id int, campaign_name string")
+    dropped = []
+    for seq, starts in enumerate(STEPS, 1):
+        _land(f"{scratch}/landing", seq, starts)
+        lines = landed_line_stream(spark, f"{scratch}/landing", 1)
+        query = start_line_report(lines, campaigns, f"{scratch}/report", f"{scratch}/checkpoint", {"availableNow": True})
+        supervise([query])
+        dropped.append(dropped_late_rows(query.recentProgress))
+    assert dropped == [0, 0, 1, 0]
+
+
+def test_restarted_quarantine_holds_every_reject_once(spark, data_dir):
+    from viewpulse.plans.streams import quarantine_restart, stream_quarantine
+
+    columns = ["topic_partition", "topic_offset", "value", "reject_reason"]
+    restarted, whole = (job(spark, f"{data_dir}/sf0.001").select(columns) for job in (quarantine_restart, stream_quarantine))
+    assert whole.count() and restarted.exceptAll(whole).isEmpty() and whole.exceptAll(restarted).isEmpty()
+
+
+def test_topic_source_and_sink_options(spark):
+    from unittest.mock import MagicMock
+
+    from viewpulse.sinks.report_store import publish_kafka
+    from viewpulse.sources.landed import kafka_view_stream
+
+    def options(calls):
+        return {c.args[0]: c.args[1] for c in calls.mock_calls if c[0].endswith("option")}
+
+    session, messages = MagicMock(), MagicMock()
+    kafka_view_stream(session, "broker:9092", "views", min_partitions=64)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert options(session) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "views", "startingOffsets": "earliest", "minPartitions": "64",
+    }
+    publish_kafka(messages, "broker:9092", "views")
+    assert options(messages) == {"kafka.bootstrap.servers": "broker:9092", "topic": "views"}
+
+
 def test_stream_restarted_per_file_matches_replay(spark, scratch):
     """The restarted stream writes exactly the windows the batch replay predicts."""
     campaigns = spark.createDataFrame(

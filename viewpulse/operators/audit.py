@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions import payload as P
@@ -34,12 +34,21 @@ def missing_fields(inspected: DataFrame, keep: Sequence[str], required: Sequence
 
 def wrong_type_fields(inspected: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object body and field whose present value has the wrong type;
-    ``json_value`` is that value as compact JSON text."""
+    ``json_value`` is that value as compact JSON text.
+
+    Numbers and nested values are taken from the body, so ``7.0`` and the order of keys stay as sent.
+    """
+
+    def json_value(name: str) -> Column:
+        parsed = F.to_json(F.col(C._v(name)))
+        sent = F.get_json_object(C._TRIM, f"$.{name}")
+        return F.when(F.col(C._t(name)) == F.lit("STRING"), parsed).otherwise(F.coalesce(sent, parsed))
+
     entries = F.array(
         *[
             F.when(
                 C.field_wrong_type(f),
-                F.struct(F.lit(f).alias("field"), F.to_json(F.col(C._v(f))).alias("json_value")),
+                F.struct(F.lit(f).alias("field"), json_value(f).alias("json_value")),
             )
             for f in P.VIEW_FIELDS
         ]
@@ -82,9 +91,8 @@ def duplicate_view_ids(views: DataFrame) -> DataFrame:
     """View ids used by more than one valid message.
 
     ``rows``: messages with the id; ``offsets``: distinct (partition, offset)
-    pairs; ``starts``: distinct start instants.  The views are read once into
-    counts per (id, position, start); both distinct counts fold that table,
-    whose shuffle is shared, and a hot id reaches each fold as pre-aggregated
+    pairs; ``starts``: distinct start instants.  Both distinct counts read the
+    views, so pass a stored table; a hot id reaches each as pre-aggregated
     partial rows.
     """
     cells = views.groupBy("view_id", "topic_partition", "topic_offset", "start_timestamp").agg(
@@ -113,25 +121,28 @@ def repeated_bodies(messages: DataFrame) -> DataFrame:
     ``offsets``, its distinct (partition, offset) positions.  ``rows`` above
     ``offsets`` means a landing repeat; ``offsets`` above 1 a producer retry.
 
-    Bodies are large and nearly all unique, so they are not shuffled whole:
-    a first pass groups 32-byte digests to find the digests seen more than
-    once, and only bodies with such a digest are then grouped by their exact
-    bytes.  A body with a unique digest is a unique body, so the result is
-    exact.
+    Bodies are large and nearly all unique, so rows and positions are counted
+    per SHA-256 digest.  For each repeated digest one body is then fetched by
+    its first position, which spreads a body that very many messages share.
     """
-    bodies = messages.filter(F.col("value").isNotNull()).select(
-        "topic_partition", "topic_offset", "value", F.sha2(F.col("value"), 256).alias("__digest")
-    )
+    position = ("topic_partition", "topic_offset")
+    bodies = messages.filter(F.col("value").isNotNull()).select(*position, "value", F.sha2("value", 256).alias("__digest"))
     repeated = (
-        bodies.groupBy("__digest").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__digest")
-    )
-    candidates = bodies.join(repeated, "__digest", "left_semi")
-    per_message = candidates.groupBy("value", "topic_partition", "topic_offset").agg(F.count(F.lit(1)).alias("__n"))
-    return (
-        per_message.groupBy("value")
-        .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("offsets"))
+        bodies.groupBy("__digest", *position)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("__digest")
+        .agg(
+            F.sum("__n").cast("long").alias("rows"),
+            F.count(F.lit(1)).cast("long").alias("offsets"),
+            F.min(F.struct(*position)).alias("__first"),
+        )
         .filter(F.col("rows") > 1)
+        .withColumnRenamed("__digest", "__repeated")
     )
+    at_first = [F.col(c).eqNullSafe(F.col(f"__first.{c}")) for c in position]
+    found = bodies.join(repeated, [F.col("__digest") == F.col("__repeated"), *at_first])
+    # A message landed twice is found twice.
+    return found.groupBy("__digest", "rows", "offsets").agg(F.first("value").alias("value")).select("value", "rows", "offsets")
 
 
 def unknown_campaigns(views: DataFrame, campaigns: DataFrame) -> DataFrame:

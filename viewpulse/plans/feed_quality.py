@@ -110,7 +110,8 @@ def repeated_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_view_ids(spark: SparkSession, folder: str) -> DataFrame:
     """View ids used by more than one valid message."""
-    return A.duplicate_view_ids(common.parsed_messages(spark, folder))
+    v = common.parsed_messages(spark, folder).select(*MESSAGE_POSITION, "view_id", "start_timestamp")
+    return A.duplicate_view_ids(common.staged(spark, v, "duplicate_view_ids"))
 
 
 def duplicate_campaign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +168,7 @@ def late_view_audit(spark: SparkSession, folder: str) -> DataFrame:
     c = common.classified_messages(spark, folder).select(
         *MESSAGE_POSITION, "broker_time", "reject_reason", "view_id", "start_timestamp"
     )
-    audited = topic_lateness(c, delay_seconds=10, window_seconds=60)
+    audited = topic_lateness(common.staged(spark, c, "late_view_audit"), delay_seconds=10, window_seconds=60)
     return audited.select(*MESSAGE_POSITION, "view_id", "lag_seconds", "behind_watermark", "window_closed")
 
 

@@ -67,8 +67,8 @@ def backfill_report_overwrite(
 
 
 def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report folder as several small files per partition, then
-    compact it so each partition directory holds one file, and read it back."""
+    """Write the report folder as several small files per partition, compact it
+    so that each partition directory holds one file, and read the compacted folder."""
     run = run_folder(spark, "report_compaction")
     out = f"{run}/report"
     _minute_report(spark, folder).write.mode("errorifexists").parquet(f"{run}/computed")
@@ -86,8 +86,9 @@ def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
             .partitionBy(*S.PARTITION_KEYS)
             .parquet(out)
         )
-    S.compact_report(spark, out)
-    return S.read_report(spark, out).select(*FOLDER_COLUMNS)
+    compacted = f"{run}/compacted"
+    S.compact_report(spark, out, compacted)
+    return S.read_report(spark, compacted).select(*FOLDER_COLUMNS)
 
 
 # DuckDB statements of the same jobs.

@@ -104,12 +104,13 @@ def run_batch_report(
        typed view.  This cuts the lineage: both outputs read the written table,
        and a lost executor later never forces a reparse.
     2. Write rejects with their reason to the quarantine ``out/quarantine``.
-    3. Join valid views to campaigns, aggregate per minute, and write the
-       report to ``out/report``, partitioned by network and minute label.
+    3. Join valid views to campaigns and aggregate per minute once, into the
+       plain table ``out/minutes``, and write that to ``out/report``,
+       partitioned by network and minute label.
 
-    Returns the three folders.
+    Returns the four folders.
     """
-    paths = {name: f"{out}/{name}" for name in ("classified", "quarantine", "report")}
+    paths = {name: f"{out}/{name}" for name in ("classified", "quarantine", "minutes", "report")}
     classified = C.classify(messages, "value", with_parsed_value=True)
     is_reject = F.col("reject_reason").isNotNull()
     staged = classified.select(
@@ -126,8 +127,8 @@ def run_batch_report(
         paths["quarantine"],
         mode="errorifexists",
     )
-    report = minute_report_of(C.valid(written).select(*VIEW_COLUMNS), campaigns)
-    S.write_report(report, paths["report"])
+    minute_report_of(C.valid(written).select(*VIEW_COLUMNS), campaigns).write.parquet(paths["minutes"])
+    S.write_report(spark.read.parquet(paths["minutes"]), paths["report"])
     return paths
 
 
@@ -136,10 +137,8 @@ def batch_minute_report(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "batch_minute_report")
     campaigns = common.campaigns(spark, folder)
     paths = run_batch_report(spark, common.messages(spark, folder), campaigns, out)
-    # The report again from the staged views: the same rows the job wrote,
-    # without listing thousands of small partition directories.
-    staged = C.valid(spark.read.parquet(paths["classified"])).select(*VIEW_COLUMNS)
-    return minute_report_of(staged, campaigns).select(*REPORT_COLUMNS)
+    # The rows of the report folder, without listing its many small partition directories.
+    return spark.read.parquet(paths["minutes"]).select(*REPORT_COLUMNS)
 
 
 def lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +151,10 @@ def lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_view_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid view as a keyed JSON message (key: view id), ready to publish."""
-    return S.keyed_messages(common.parsed_messages(spark, folder), keep=MESSAGE_POSITION)
+    """Publish each valid view as a keyed JSON message (key: view id) to files in a new run folder, and return what was written."""
+    out = f"{run_folder(spark, 'keyed_view_messages')}/messages"
+    S.publish_files(S.keyed_messages(common.parsed_messages(spark, folder), keep=MESSAGE_POSITION), out)
+    return S.read_published_files(spark, out, "topic_partition int, topic_offset bigint")
 
 
 def json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,17 +166,31 @@ def json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return views(C.classify(encoded, "value"), *MESSAGE_POSITION)
 
 
-def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Recover views from a strict-preset quarantine.
+def replay_quarantine(spark: SparkSession, quarantine: str, report_input: str, remaining: str) -> None:
+    """Classify quarantined messages again under the default rules.
 
-    Messages rejected under the strict preset (network_id required) are
-    classified again under the default rules; those now valid are returned as
-    typed views, ready to append to the report input.  The quarantine keeps
-    the decoded body, so the replay reads only quarantined rows.
+    Views that are valid now are appended to ``report_input``; all other rows go
+    to the new quarantine folder ``remaining`` as they were.  Only a missing field
+    can be forgiven: the quarantine holds decoded text, in which a body that was
+    not UTF-8 may look sound.
     """
-    strict = common.classified_messages(spark, folder, P.STRICT_REQUIRED)
-    quarantined = C.rejected(strict).select(*MESSAGE_POSITION, P.decode_utf8(F.col("value")).alias("value"))
-    return views(C.classify(quarantined, "value"), *MESSAGE_POSITION)
+    rows = spark.read.parquet(quarantine).withColumnRenamed("reject_reason", "first_reason")
+    again = common.staged(spark, C.classify(rows, "value"), "replayed")
+    recovered = (F.col("first_reason") == P.MISSING_FIELD) & F.col("reject_reason").isNull()
+    again.where(recovered).select(*MESSAGE_POSITION, *VIEW_COLUMNS).write.mode("append").parquet(report_input)
+    rest = again.where(~recovered).select(*MESSAGE_POSITION, "value", F.col("first_reason").alias("reject_reason"))
+    S.write_quarantine(rest, remaining, mode="errorifexists")
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine messages under the strict preset (network_id required), replay
+    them under the default rules, and return the views appended to the report input."""
+    out = run_folder(spark, "quarantine_replay")
+    strict = C.rejected(common.classified_messages(spark, folder, P.STRICT_REQUIRED))
+    quarantined = strict.select(*MESSAGE_POSITION, P.decode_utf8(F.col("value")).alias("value"), "reject_reason")
+    S.write_quarantine(quarantined, f"{out}/quarantine", mode="errorifexists")
+    replay_quarantine(spark, f"{out}/quarantine", f"{out}/report_input", f"{out}/remaining")
+    return spark.read.parquet(f"{out}/report_input")
 
 
 def campaign_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,9 +120,11 @@ def overwrite_report_range(report: DataFrame, path: str, start: datetime, end: d
 
     Uses dynamic partition overwrite: only partitions present in the new
     rows are replaced (a recomputation from all views fills every minute that
-    had views), partitions outside the range are untouched, and the new files
-    are staged and moved in at job commit, so a failed run leaves the folder
-    as it was.
+    had views), and partitions outside the range are untouched.  New files are
+    staged first, so a run that fails before the commit changes nothing.  The
+    commit replaces whole partitions one after another: after a stop in that
+    phase a partition is old, new or missing, never partial, and running the
+    backfill again completes it.
     """
     in_range = (F.col("minute_timestamp") >= F.lit(_utc(start))) & (F.col("minute_timestamp") < F.lit(_utc(end)))
     keyed = with_partition_keys(report.filter(in_range))
@@ -135,22 +137,14 @@ def overwrite_report_range(report: DataFrame, path: str, start: datetime, end: d
     )
 
 
-def compact_report(spark: SparkSession, path: str) -> None:
-    """Rewrite the report folder in place so each partition directory holds one file.
+def compact_report(spark: SparkSession, path: str, compacted: str) -> None:
+    """Write the report folder anew to ``compacted``, with one file in each partition directory.
 
-    The folder is read and written back with dynamic partition overwrite,
-    clustered on the partition keys: the new files are staged apart and each
-    partition is swapped in only at job commit, so a run that stops before
-    the commit leaves the folder as it was, with no rows lost or doubled.
+    The old folder stays as it is, so a run that stops midway loses or doubles
+    nothing, and folders written by a stream, whose log lists their files, stay
+    readable.  Readers move to the new folder once this returns.
     """
-    current = read_report(spark, path)
-    (
-        by_partition_keys(current)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_KEYS)
-        .parquet(path)
-    )
+    by_partition_keys(read_report(spark, path)).write.partitionBy(*PARTITION_KEYS).parquet(compacted)
 
 
 def keyed_messages(views: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -170,8 +164,14 @@ def keyed_messages(views: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def publish_files(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write keyed messages as JSON-line files of ``{"key": .., "value": ..}``."""
-    messages.select(F.col("msg_key").alias("key"), "value").write.mode(mode).json(path)
+    """Write keyed messages as JSON-line files of ``{"key": .., "value": ..}``; other columns travel along."""
+    messages.withColumnRenamed("msg_key", "key").write.mode(mode).json(path)
+
+
+def read_published_files(spark: SparkSession, path: str, keep: str = "") -> DataFrame:
+    """Keyed messages from files of :func:`publish_files`; ``keep`` is the schema of columns that travelled along."""
+    written = spark.read.schema(", ".join(filter(None, (keep, "key string", "value string")))).json(path)
+    return written.withColumnRenamed("key", "msg_key")
 
 
 def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
@@ -196,6 +196,7 @@ __all__ = [
     "compact_report",
     "keyed_messages",
     "publish_files",
+    "read_published_files",
     "publish_kafka",
     "minute_label_at_or_after",
 ]
