@@ -62,7 +62,8 @@ def domain_shares(documents: DataFrame, labels: DataFrame, sample_rows: int = 20
         LogisticRegression(featuresCol="counts", maxIter=30, regParam=1e-3, family="multinomial"),
     ]
     fitted = Pipeline(stages=steps).fit(sample)
-    shares = F.transform(F.sequence(F.lit(1), F.lit(len(DOMAINS))), lambda i: F.coalesce(F.get("found", i - 1), F.lit(0.0)))
+    # Domains that no label names have no probability.  "found" is named once only, as the plan scores a text anew for every use.
+    shares = F.slice(F.concat("found", F.array_repeat(F.lit(0.0), len(DOMAINS))), 1, len(DOMAINS))
     return fitted.transform(_words(documents)).withColumn("found", vector_to_array("probability")).select("doc_id", "n_words", shares.alias("shares"))
 
 
