@@ -19,23 +19,24 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators import classify as C
 from viewpulse.operators.enrich import enrich
-from viewpulse.operators.lateness import file_watermarks, mark_late_lines
+from viewpulse.operators.lateness import file_watermarks, mark_late_lines, window_end
 from viewpulse.operators.report import window_report
 from viewpulse.plans import common
 
 DELAY_SECONDS = 10
 WINDOW_SECONDS = 60
+LATENESS_CHOICES = (10, 60, 300, 600, 1800, 3600)
+
+
+def staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line with its reject reason and typed fields, parsed once."""
+    columns = ("file_name", "file_time", "line_no", "reject_reason", *C.TYPED_VIEW_COLUMNS)
+    return common.staged(spark, common.classified_lines(spark, folder).select(*columns), "file_replay")
 
 
 def replay_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(per-file watermarks, valid lines marked ``late``) for the landed files."""
-    classified = common.staged(
-        spark,
-        common.classified_lines(spark, folder).select(
-            "file_name", "file_time", "line_no", "reject_reason", *C.TYPED_VIEW_COLUMNS
-        ),
-        "file_replay",
-    )
+    classified = staged_lines(spark, folder)
     marks = file_watermarks(classified, DELAY_SECONDS)
     lines = mark_late_lines(C.valid(classified), marks, WINDOW_SECONDS)
     return marks, lines
@@ -83,6 +84,33 @@ def late_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("dropped"))
 
 
+def lateness_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lateness allowance: valid lines the file-by-file stream would drop, report, and still hold at the end.
+
+    All allowances are counted in one pass, as each only shifts the same watermarks.
+    """
+    classified = staged_lines(spark, folder)
+    latest = file_watermarks(classified, 0)
+    before = latest.select("file_name", "file_time", F.col("watermark_before").alias("seen_before"))
+    lines = C.valid(classified).join(before, ["file_name", "file_time"], "left")
+    lines = lines.crossJoin(F.broadcast(latest.agg(F.max("watermark").alias("seen"))))
+    ends = window_end(F.col("start_timestamp"), WINDOW_SECONDS)
+    counts = []
+    for seconds in LATENESS_CHOICES:
+        allowed = F.expr(f"INTERVAL {seconds} SECONDS")
+        dropped = F.coalesce(ends <= F.col("seen_before") - allowed, F.lit(False))
+        written = ends <= F.col("seen") - allowed
+        counts.append(
+            F.struct(
+                F.lit(seconds).alias("lateness_seconds"),
+                F.count_if(dropped).alias("dropped"),
+                F.count_if(~dropped & written).alias("reported"),
+                F.count_if(~dropped & ~written).alias("waiting"),
+            )
+        )
+    return lines.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Closed windows where the file-by-file stream's count differs from the batch report."""
     marks, lines = replay_files(spark, folder)
@@ -137,6 +165,22 @@ SELECT o.file_name, CAST(o.file_seq AS INTEGER) AS file_seq, o.upto_max - INTERV
 FROM ordered o LEFT JOIN dropped d USING (file_name)
 """
 
+LATENESS_CHOICE_SQL = f"""
+WITH {_REPLAY_SQL},
+ends AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, start_timestamp) + INTERVAL 1 MINUTE AS ends, before_max,
+         (SELECT max(upto_max) FROM ordered) AS seen
+  FROM l JOIN ordered USING (file_name, file_time) WHERE reject_reason IS NULL
+),
+marked_ends AS (
+  SELECT s, coalesce(ends <= before_max - to_seconds(s), false) AS dropped, ends <= seen - to_seconds(s) AS written
+  FROM ends, (SELECT unnest({list(LATENESS_CHOICES)}) AS s)
+)
+SELECT s AS lateness_seconds, count(*) FILTER (dropped) AS dropped, count(*) FILTER (NOT dropped AND written) AS reported,
+       count(*) FILTER (NOT dropped AND NOT written) AS waiting
+FROM marked_ends GROUP BY s
+"""
+
 STREAM_LATE_DATA_SQL = f"""
 WITH {_REPLAY_SQL},
 r AS ({common.report_sql(f"SELECT {_VIEW_COLS} FROM marked WHERE NOT late")})

@@ -20,6 +20,7 @@ from viewpulse.plans.common import LINE_POSITION, MESSAGE_POSITION
 from viewpulse.session import run_folder
 from viewpulse.sinks import report_store as S
 from viewpulse.sources.landed import read_campaigns_csv, write_campaigns_csv
+from viewpulse.sources.synthetic import views_at
 
 VIEW_COLUMNS = C.TYPED_VIEW_COLUMNS
 
@@ -83,12 +84,48 @@ def lines_minute_report(spark: SparkSession, folder: str) -> DataFrame:
     return minute_report_of(common.parsed_lines(spark, folder), common.campaigns(spark, folder))
 
 
+def all_channels_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid topic messages and valid file lines together, repeats included."""
+    return common.parsed_messages(spark, folder).select(*VIEW_COLUMNS).unionByName(
+        common.parsed_lines(spark, folder).select(*VIEW_COLUMNS)
+    )
+
+
 def all_channels_minute_report(spark: SparkSession, folder: str) -> DataFrame:
     """Minute report over valid topic messages and valid file lines together."""
-    both = common.parsed_messages(spark, folder).select(*VIEW_COLUMNS).unionByName(
-        common.parsed_lines(spark, folder).select(*VIEW_COLUMNS)
+    return minute_report_of(all_channels_views(spark, folder), common.campaigns(spark, folder))
+
+
+def campaign_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every campaign row with its number of views, their mean duration and first and last start.
+
+    Campaigns without views are kept.  Views are summed per campaign before the join.
+    """
+    delivered = (
+        with_duration(all_channels_views(spark, folder))
+        .groupBy(F.col("campaign_id").alias("of"))
+        .agg(
+            F.count("*").alias("views"),
+            F.avg("view_duration").alias("avg_duration"),
+            F.min("start_timestamp").alias("first_start"),
+            F.max("start_timestamp").alias("last_start"),
+        )
     )
-    return minute_report_of(both, common.campaigns(spark, folder))
+    joined = common.campaigns(spark, folder).join(delivered, F.col("campaign_id") == F.col("of"), "left")
+    views_or_none = F.coalesce("views", F.lit(0).cast("long")).alias("views")
+    return joined.select("network_id", "campaign_id", "campaign_name", views_or_none, "avg_duration", "first_start", "last_start")
+
+
+def synthetic_view_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Invent a view for every landed message, publish them as keyed messages in a new
+    run folder, and return what was published, once every message has proved valid."""
+    out = f"{run_folder(spark, 'synthetic_view_feed')}/messages"
+    S.publish_files(S.keyed_messages(views_at(common.messages(spark, folder), common.campaigns(spark, folder))), out)
+    read = C.classify(S.read_published_files(spark, out), "value").select("msg_key", "reject_reason", *VIEW_COLUMNS)
+    published = common.staged(spark, read, "published_views")
+    if not C.rejected(published).isEmpty():
+        raise ValueError(f"published messages in {out} are not all valid views")
+    return views(published, "msg_key").drop("network_id")
 
 
 def run_batch_report(
@@ -248,9 +285,19 @@ TYPED_VIEW_PARSE_SQL = f"SELECT file_name, line_no, {_VIEWS} FROM ({_L}) WHERE s
 
 LINES_MINUTE_REPORT_SQL = common.report_sql(_VALID_LINES)
 
-ALL_CHANNELS_MINUTE_REPORT_SQL = common.report_sql(
-    f"SELECT {_VIEWS} FROM ({_VALID_MESSAGES}) UNION ALL SELECT {_VIEWS} FROM ({_VALID_LINES})"
+_ALL_VIEWS = f"SELECT {_VIEWS} FROM ({_VALID_MESSAGES}) UNION ALL SELECT {_VIEWS} FROM ({_VALID_LINES})"
+
+ALL_CHANNELS_MINUTE_REPORT_SQL = common.report_sql(_ALL_VIEWS)
+
+CAMPAIGN_DELIVERY_SQL = f"""
+WITH v AS (
+  SELECT campaign_id, count(*) AS views, avg({common.VIEW_DURATION_SQL}) AS avg_duration,
+         min(start_timestamp) AS first_start, max(start_timestamp) AS last_start
+  FROM ({_ALL_VIEWS}) GROUP BY campaign_id
 )
+SELECT c.network_id, c.campaign_id, c.campaign_name, coalesce(views, 0) AS views, avg_duration, first_start, last_start
+FROM campaigns c LEFT JOIN v ON c.campaign_id = v.campaign_id
+"""
 
 LINES_QUARANTINE_SQL = f"SELECT file_name, line_no, raw AS value, reject_reason FROM ({_L}) WHERE reject_reason IS NOT NULL"
 

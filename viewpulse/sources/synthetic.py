@@ -56,3 +56,22 @@ def synthetic_views(
         F.element_at(campaigns, (_draw(seed, "campaign") % len(campaign_ids) + 1).cast("int")).alias("campaign_id"),
         F.lit(None).cast("int").alias("network_id"),
     )
+
+
+def views_at(arrivals: DataFrame, campaigns: DataFrame, time_column: str = "broker_time") -> DataFrame:
+    """One random view per row of ``arrivals``, started at its ``time_column``.
+
+    Campaigns are drawn from the distinct ids of ``campaigns``, a small dimension.
+    Values differ from run to run, so write the views before using them twice.
+    """
+    ids = campaigns.agg(F.collect_set("campaign_id").alias("ids"))
+    drawn = arrivals.select(F.col(time_column).alias("start_timestamp")).crossJoin(F.broadcast(ids))
+    seconds = (F.floor(F.rand() * 600) + 1).cast("int")
+    return drawn.select(
+        F.expr("uuid()").alias("view_id"),
+        "start_timestamp",
+        (F.col("start_timestamp") + F.make_dt_interval(secs=seconds)).alias("end_timestamp"),
+        (F.floor(F.rand() * 10) + 1).cast("long").alias("banner_id"),
+        F.get("ids", F.floor(F.rand() * F.size("ids")).cast("int")).alias("campaign_id"),
+        F.lit(None).cast("int").alias("network_id"),
+    )
