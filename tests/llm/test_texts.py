@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from viewpulse.llm.components import connected_components
 from viewpulse.llm.language_model import score_documents
 from viewpulse.llm.mixing import fit_rates, mixing_rates
 from viewpulse.llm.near_duplicates import near_duplicate_groups
-from viewpulse.llm.packing import load_tokenizer, pack_documents, read_ranks
+from viewpulse.llm.packing import load_tokenizer, pack_documents, read_added_tokens, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics, text_statistics
 from viewpulse.llm.repeated_passages import cut_repeats
 from viewpulse.llm.stages import cut_repeated_passages
@@ -110,6 +112,15 @@ def test_packing_keeps_every_token_once(documents, nothing):
     assert pack_documents(nothing, read_ranks()).count() == 0
 
 
+def test_added_tokens_are_found_in_texts(spark):
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "two  <|endoftext|>\n\n x", "<|endoftext", _texts()[-1]]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), read_ranks(), added=read_added_tokens())
+    found = {p.doc_id: [int.from_bytes(p.ids[k : k + 4], "little") for k in range(0, len(p.ids), 4)] for p in pieces.collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    assert 50256 in found[0]
+
+
 def test_language_model_learns_and_is_a_distribution(documents, nothing):
     held_out = F.col("doc_id") % 6 == 0
     rows = {r.doc_id: r for r in score_documents(documents, held_out).collect()}

@@ -11,6 +11,7 @@ blocks of bounded size, so nothing is shuffled and a lost task is simply run aga
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -30,12 +31,12 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 
 
 @cache
-def load_tokenizer(ranks: bytes):
-    """A byte-level BPE encoder from the content of a rank file (base64 token and rank per line)."""
+def load_tokenizer(ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
+    """A byte-level BPE encoder from the content of a rank file (base64 token and rank per line) and the added tokens."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
 @cache
@@ -129,11 +130,12 @@ class _Packer:
         ]
 
 
-def pack_documents(documents: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0, added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Pieces of documents placed in sequences of at most ``window`` tokens.
 
-    ``ranks`` is the content of a tokenizer's rank file.  A document's tokens are
-    those of its whole text, special strings being plain text, then ``end_id``.
+    ``ranks`` is the content of a tokenizer's rank file and ``added`` its added
+    tokens, each a string that is one token wherever it stands in a text.  A
+    document's tokens are those of its whole text, then ``end_id``.
     Returns per piece: doc_id, start and length within the document, doc_tokens,
     sequence_id, offset within the sequence and ``ids`` (unsigned little-endian
     32-bit).  A null text counts as empty, so its only token is ``end_id``;
@@ -142,7 +144,7 @@ def pack_documents(documents: DataFrame, ranks: bytes, window: int = 1024, end_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(ranks)
+        encoder = load_tokenizer(ranks, added)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
         doc_ids, tokens, held = [], [], 0
 
@@ -160,7 +162,7 @@ def pack_documents(documents: DataFrame, ranks: bytes, window: int = 1024, end_i
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 doc_ids.append(doc_id)
                 tokens.append(np.append(ids, end_id).astype("<u4"))
                 held += len(ids) + 1
@@ -179,7 +181,17 @@ def read_ranks(tokenizer_folder: str | None = None, name: str = "byte_bpe_50k.ti
         return f.read()
 
 
+def read_added_tokens(tokenizer_folder: str | None = None, name: str = "byte_bpe_50k.json") -> tuple[tuple[str, int], ...]:
+    """Added tokens of a tokenizer file with their ids; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        added = json.load(f)["added_tokens"]
+    for token in added:
+        if token["single_word"] or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return tuple((token["content"], token["id"]) for token in added)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), read_ranks())
+    pieces = pack_documents(read_table(spark, folder, "documents"), read_ranks(), added=read_added_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

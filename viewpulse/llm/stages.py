@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.mixing import mixing_rates
 from viewpulse.llm.near_duplicates import near_duplicate_groups
-from viewpulse.llm.packing import pack_documents, read_ranks
+from viewpulse.llm.packing import pack_documents, read_added_tokens, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics
 from viewpulse.llm.repeated_passages import cut_repeats
 from viewpulse.llm.tables import read_table
@@ -48,4 +48,4 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents placed in sequences of 1,024 tokens, with their token ids."""
-    return pack_documents(docs, read_ranks())
+    return pack_documents(docs, read_ranks(), added=read_added_tokens())
