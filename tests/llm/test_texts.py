@@ -19,7 +19,7 @@ from viewpulse.llm.near_duplicates import near_duplicate_groups
 from viewpulse.llm.packing import load_tokenizer, pack_documents, read_added_tokens, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics, text_statistics
 from viewpulse.llm.repeated_passages import cut_repeats
-from viewpulse.llm.stages import cut_repeated_passages
+from viewpulse.llm.stages import cut_repeated_passages, keep_one_of_each_group
 
 SCHEMA = "doc_id bigint, text string, band string, node bigint"
 
@@ -69,6 +69,14 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 runs of five words, of which the second text changes the last 10 (90 of 110 are shared), the third the last 12 (88 of 112).
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:94], *(f"x{i}" for i in range(10))])), (3, " ".join([*(f"y{i}" for i in range(12)), *words[12:]]))]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_repeated_passages_match_every_window(documents, nothing):
     seen, expected = set(), {}
     for i, text in enumerate(_texts()):

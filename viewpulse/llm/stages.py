@@ -20,8 +20,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    """The document with the smallest id of each group linked by a similarity of 0.8 or more."""
+    kept = near_duplicate_groups(docs, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
