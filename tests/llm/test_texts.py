@@ -19,7 +19,7 @@ from viewpulse.llm.near_duplicates import near_duplicate_groups
 from viewpulse.llm.packing import load_tokenizer, pack_documents, read_added_tokens, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics, text_statistics
 from viewpulse.llm.repeated_passages import cut_repeats
-from viewpulse.llm.stages import cut_repeated_passages, keep_one_of_each_group
+from viewpulse.llm.stages import cut_repeated_passages, keep_good_documents, keep_one_of_each_group, mix_to_targets
 
 SCHEMA = "doc_id bigint, text string, band string, node bigint"
 
@@ -102,6 +102,19 @@ def test_texts_cut_within_a_character_go_on(spark):
     assert left == {1: rows[0][1], 2: "two tail", 3: rows[2][1]}
 
 
+def test_stages_keep_each_document_once(spark, scratch):
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.random()) for _ in range(60)) for _ in range(5)]
+    # Document 1 is repeated, 2 names two texts, and two texts have no doc_id, one of them repeated.
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for apply in (keep_good_documents, keep_one_of_each_group, cut_repeated_passages, mix_to_targets):
+        left = apply(spark, docs, scratch).collect()
+        assert sorted(r.text for r in left) == sorted(texts)
+        assert len({r.doc_id for r in left}) == 5 and {1, 2} < {r.doc_id for r in left}
+
+
 def test_packing_keeps_every_token_once(documents, nothing):
     encoder = load_tokenizer(read_ranks())
     pieces = pack_documents(documents, read_ranks(), window=64).collect()

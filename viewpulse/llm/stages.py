@@ -13,14 +13,34 @@ from viewpulse.llm.repeated_passages import cut_repeats
 from viewpulse.llm.tables import read_table
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """Every document once, under a doc_id that no other one has.
+
+    Rows that repeat both doc_id and text are one document.  One without doc_id,
+    or whose doc_id belongs to another text too, gets a doc_id of 2**62 or more
+    made from its content, so that it stays and follows those with their own.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("of"))
+    if unclear.isEmpty():
+        return docs
+    clear = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
+    others = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("mark", F.xxhash64("doc_id", "text"))
+    owners = others.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("of")).agg(F.min("mark").alias("owner"))
+    made = F.shiftrightunsigned("mark", 2) + F.lit(1 << 62)
+    named = others.join(owners, F.col("doc_id") == F.col("of"), "left").withColumn("doc_id", F.when(F.col("mark") == F.col("owner"), F.col("doc_id")).otherwise(made))
+    return clear.unionByName(named.select(*docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rule and the learned quality rules."""
+    docs = distinct_documents(docs)
     kept = judged_statistics(docs, read_table(spark, folder, "labels")).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group linked by a similarity of 0.8 or more."""
+    docs = distinct_documents(docs)
     kept = near_duplicate_groups(docs, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -30,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut can fall within a character; what is left of it is dropped.
     """
+    docs = distinct_documents(docs)
     left = cut_repeats(docs)
     whole = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(whole), whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
@@ -41,6 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that domains come to their target weights."""
+    docs = distinct_documents(docs)
     copies = mixing_rates(docs, read_table(spark, folder, "labels")).where("copies > 0").select("doc_id", "copies")
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
