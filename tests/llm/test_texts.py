@@ -196,6 +196,25 @@ def test_mixing_reaches_targets_with_rates_in_bounds(spark, documents):
     assert mixing_rates(documents, unlabelled).count() == documents.count()
 
 
+def test_mixing_meets_scarce_targets_and_names_those_out_of_reach(spark, caplog):
+    rng = random.Random(4)
+
+    def rated(toxic: float) -> list[float]:
+        rows = []
+        for i in range(3000):
+            odds = [math.exp(rng.gauss(0, 1.5)) * x for x in (0.7, 0.25, toxic)]
+            odds[rng.choices(range(3), (0.7, 0.25, toxic))[0]] *= 8
+            rows.append((i, float(rng.randint(20, 900)), [x / sum(odds) for x in odds]))
+        found = fit_rates(spark.createDataFrame(rows, "doc_id bigint, n_words double, shares array<double>"), {"good": 0.95, "poor": 0.045, "toxic": 0.005}).collect()
+        assert all(0 <= r.rate <= 4 for r in found)
+        return [sum(r.rate * r.n_words * r.shares[k] for r in found) / sum(r.n_words for r in found) for k in range(3)]
+
+    assert rated(0.05) == pytest.approx([0.95, 0.045, 0.005], rel=0.01)
+    assert not caplog.records
+    assert rated(0.0001)[2] < 0.004
+    assert any("toxic" in r.getMessage() for r in caplog.records)
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 30), (50, 50), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -2,15 +2,19 @@
 
 A classifier trained on the labels table gives every document a share in each
 domain.  Rates say how often each document should appear; they are at least 0,
-bounded so that a scarce domain is not repeated without end, and make the expected tokens of every domain match its target in the least
-squares sense.  Each projected-gradient step needs one sum per domain over the
-documents, and a document's rate follows from its own shares and the steps so
-far, so nothing but a few numbers per step reaches the driver.
+bounded so that a scarce domain is not repeated without end, and make the
+expected tokens of every domain match its target in the least squares sense.  A
+document's rate follows from its own shares and one multiplier per domain, so
+nothing but a few sums per step reaches the driver.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -22,6 +26,10 @@ from viewpulse.llm.tables import SPACE, read_table, stage
 
 DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.95, "poor": 0.045, "toxic": 0.005}
+# Weight of rates near 1 against gaps to the targets, and the steps tried along a direction.
+NEARNESS = 1e-5
+STRIDES = 4.0 ** -np.arange(8)
+log = logging.getLogger(__name__)
 
 
 def labelled_domain(quality: str = "quality", toxic: str = "toxic") -> Column:
@@ -67,42 +75,64 @@ def domain_shares(documents: DataFrame, labels: DataFrame, sample_rows: int = 20
     return fitted.transform(_words(documents)).withColumn("found", vector_to_array("probability")).select("doc_id", "n_words", shares.alias("shares"))
 
 
-def fit_rates(shares: DataFrame, targets: dict[str, float], most: float = 4.0, steps: int = 30, tolerance: float = 1e-3) -> DataFrame:
-    """Adds ``rate``, from 0 to ``most``, to a stored table with ``n_words`` and ``shares``.
-
-    ``targets`` gives each domain's share of all words; the total stays as it is.
-    Starts from rate 1 and steps along the gradient of the squared difference,
-    weighed by the inverse of the domains' own overlap, for which a step of 1 is
-    safe.  Stops when a step brings every domain nearer by less than ``tolerance``
-    of the total, as happens at the target or where no rates reach it.
-    """
+def _sums_at(shares: DataFrame, multipliers: np.ndarray, most: float) -> np.ndarray:
+    """Per row of multipliers: all words, the dual's value, each domain's words, and the overlap of domains in documents within bounds."""
     size = len(DOMAINS)
-    overlap = shares.agg(
-        *[F.sum(F.col("n_words") * F.get("shares", F.lit(i)) * F.get("shares", F.lit(j))).alias(f"o{i}{j}") for i in range(size) for j in range(size)],
-        F.sum("n_words").alias("total"),
-    ).first()
-    total = overlap.total or 0.0
-    taken = [np.zeros(size)]
 
-    def rate() -> Column:
-        change = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in taken])
-        return F.aggregate(change, F.lit(1.0), lambda r, step: F.least(F.lit(float(most)), F.greatest(F.lit(0.0), r + along(step))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(multipliers), 2 + size + size * size))
+        for batch in batches:
+            words, share = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(-1, size)
+            for i, along in enumerate(multipliers @ share.T):
+                rate = np.clip(1 + along, 0, most)
+                inside = words * ((rate > 0) & (rate < most))
+                value = words @ (rate * along - (rate - 1) ** 2 / 2)
+                sums[i] += np.concatenate(([words.sum(), value], (rate * words) @ share, ((share * inside[:, None]).T @ share).ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
+    rows = shares.select("n_words", "shares").mapInArrow(run, "sums binary").collect()
+    return sum((np.frombuffer(r.sums).reshape(len(multipliers), -1) for r in rows), np.zeros((len(multipliers), 2 + size + size * size)))
+
 
-    def along(step: Column) -> Column:
-        return sum((step[i] * F.get("shares", F.lit(i)) for i in range(size)), F.lit(0.0))
+def fit_rates(shares: DataFrame, targets: dict[str, float], most: float = 4.0, steps: int = 100, tolerance: float = 1e-3) -> DataFrame:
+    """Adds ``rate``, from 0 to ``most``, to a stored table with ``n_words`` and ``shares``.
 
+    ``targets`` gives each domain's share of all words; the total stays as it is
+    where the targets can be reached.  Of all rates that reach them, those nearest
+    to 1 are taken; where none do, those with the least squared gaps, each weighed
+    by its own target.  Newton steps on the dual problem stop when every domain is
+    within ``tolerance`` of its target, or of the best that the bounds allow.
+    Domains that stay over 1% off their target are logged with the share reached.
+    """
+    size = len(DOMAINS)
+    multipliers = np.zeros(size)
+    here = _sums_at(shares, multipliers[None], most)[0]
+    total = here[0]
     if total:
-        weigh = np.linalg.pinv(np.array(overlap[: size * size], dtype=float).reshape(size, size), rcond=1e-9)
         wanted = np.array([targets.get(d, 0.0) for d in DOMAINS]) * total
-        before = np.full(size, np.inf)
+        scale = np.maximum(wanted, 1e-3 * total)
+        pull = NEARNESS * scale
+
+        def value(at: np.ndarray, sums: np.ndarray) -> float:
+            return at @ wanted - sums[1] - at @ (pull * at) / 2
+
         for _ in range(steps):
-            sums = shares.withColumn("rate", rate()).agg(*[F.sum(F.col("rate") * F.col("n_words") * F.get("shares", F.lit(i))) for i in range(size)]).first()
-            missing = wanted - np.array(sums, dtype=float)
-            if np.abs(missing - before).max() <= tolerance * total:
+            slope = wanted - here[2 : 2 + size] - pull * multipliers
+            if np.abs(slope / scale).max() <= tolerance:
+                break
+            direction = np.linalg.solve(here[2 + size :].reshape(size, size) + np.diag(pull), slope)
+            tried = multipliers + STRIDES[:, None] * direction
+            found = _sums_at(shares, tried, most)
+            values = [value(*x) for x in zip(tried, found, strict=True)]
+            best = int(np.argmax(values))
+            if values[best] <= value(multipliers, here):
                 break
-            before = missing
-            taken.append(weigh @ missing)
-    return shares.withColumn("rate", rate())
+            multipliers, here = tried[best], found[best]
+        for domain, reached, target, unit in zip(DOMAINS, here[2 : 2 + size], wanted, scale, strict=True):
+            if abs(reached - target) > 0.01 * unit:
+                log.warning("rates of at most %g bring %s to %.4f of all words, target %.4f", most, domain, reached / total, target / total)
+    rate = sum((F.lit(float(m)) * F.get("shares", F.lit(i)) for i, m in enumerate(multipliers)), F.lit(1.0))
+    return shares.withColumn("rate", F.least(F.lit(float(most)), F.greatest(F.lit(0.0), rate)))
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
