@@ -163,6 +163,22 @@ def test_language_model_learns_and_is_a_distribution(documents, nothing):
     assert score_documents(nothing).count() == 0
 
 
+def test_language_model_learns_which_words_follow(spark):
+    rng = random.Random(6)
+    # All words end alike, and each is followed by one of two others.
+    after = {i: (rng.randrange(200), rng.randrange(200)) for i in range(200)}
+    rows = []
+    for doc_id in range(200):
+        word, text = rng.randrange(200), []
+        for _ in range(100):
+            text.append(f"w{word}e")
+            word = rng.choice(after[word])
+        rows.append((doc_id, " ".join(text)))
+    scores = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0).where("doc_id % 5 = 0").collect()
+    # Two choices a word are about 0.3 digits, single words about 2.
+    assert all(r.score > 0.5 * r.base_score for r in scores)
+
+
 def test_text_statistics_match_plain_counts(documents):
     for r in text_statistics(documents).collect():
         text = _texts()[r.doc_id // 3] or ""

@@ -1,21 +1,22 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-A restaurant for each ending of the word before seats the words that follow
-it; all of them share a parent restaurant of single words, whose base is uniform.
-Seating is sampled by Gibbs sweeps: every sweep seats the customers of each word
+A restaurant for each word before seats the words that follow it; all of them
+share a parent restaurant of single words, whose base is uniform.  Seating is
+sampled by Gibbs sweeps: every sweep seats the customers of each pair of words
 anew, given the table totals of the sweep before.  Probabilities are averaged
 over the last sweeps.
 
-Words are dealt to buckets by hash.  A bucket is one group of rows in Spark, and
-their number grows with the text.  Words that make up a fixed share of all
-tokens would make some buckets too large; their model is small, so the scan
-scores them itself.
+Pairs are dealt to buckets by hash, so that neither a common word nor a common
+context fills one.  A bucket is one group of rows in Spark, and their number
+grows with the text.  Totals of words and contexts are summed in buckets of their
+own, which answer those that asked.  Pairs that make up a fixed share of all
+tokens are few, so the scan scores them itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,56 +25,56 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.hashing import word_tokens
+from viewpulse.llm.hashing import mix, word_hashes
 from viewpulse.llm.tables import read_table, stage
 
 DISCOUNT, STRENGTH = 0.7, 1.0
-ENDINGS = 256
-END = np.uint64(0x5DEECE66D5DEEC00)
+START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
 BUCKET_BYTES = 16 << 20
-FREQUENT = 1_000  # a word is frequent if it makes up at least one in so many tokens, so there are at most so many
+FREQUENT = 1_000  # a pair is frequent if it makes up at least one in so many tokens, so there are at most so many
 DOCUMENTS = 1_000
-MODEL = "bucket int, keys binary, counts binary, tables array<binary>, parents array<binary>"
+WORDS, CONTEXTS, TABLES, PROBABILITY = range(4)  # what a message is about
+PAIRS = "bucket int, words binary, before binary, counts binary"
+MESSAGES = "home int, bucket int, about int, ids binary, numbers binary"
+REPLIES = "bucket int, about int, home int, numbers binary, tokens bigint, served bigint, parents bigint, words bigint"
+SCORES = "bucket int, keys binary, seen binary, probability binary"
 
 
-def tokens_of(text: str) -> np.ndarray:
-    """A key per token: 56 bits of the word's hash, then the last byte of the word before; the text's end is a token."""
-    hashes, last = word_tokens(text)
-    keys = np.append(hashes, END) & np.uint64(0xFFFFFFFFFFFFFF00)
-    keys[1:] |= last
-    return keys
+def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every token and of the one before; the text's end is a token."""
+    words = np.append(word_hashes(text), END)
+    return words, np.concatenate(([START], words[:-1]))
+
+
+def pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(words + mix(before))
 
 
 def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket starts in sorted keys."""
     lowest = np.array([(b << 64) // buckets for b in range(buckets)], dtype=np.uint64)
-    return np.append(np.searchsorted(keys, lowest & np.uint64(0xFFFFFFFFFFFFFF00)), len(keys))
+    return np.append(np.searchsorted(keys, lowest), len(keys))
 
 
-def _ints(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.int64)
+def _hashes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint64)
 
 
-def _by_word(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of every word in sorted keys, and the word number of every key."""
-    words = keys >> np.uint64(8)
-    new = np.concatenate(([True], words[1:] != words[:-1]))[: len(keys)]
-    return np.flatnonzero(new), np.cumsum(new) - 1
+def _ints(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.int64)
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Customers and tables per restaurant, tables of the parent, distinct words."""
+class Totals(NamedTuple):
+    """Training tokens; customers, tables and distinct words of the parent restaurant."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: int
+    tokens: int
+    served: int
+    parents: int
     words: int
 
-    def word_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Parent's probability of words with so many customers and tables there."""
-        everyone = STRENGTH + self.tables.sum()
-        return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.parent_tables) / (self.words + 1)) / everyone
+    def new_word(self) -> float:
+        """Weight of a new table for any one word in the parent restaurant."""
+        return (STRENGTH + DISCOUNT * self.parents) / (self.words + 1)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -95,139 +96,130 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
     return tables
 
 
-class Model:
-    """Sorted keys with their counts and, per sample, tables and parent tables."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, tables: list[np.ndarray], parents: list[np.ndarray]):
-        self.keys, self.counts, self.tables, self.parents = keys, counts, tables, parents
-        self.starts, self.word = _by_word(keys)
-        self.words = keys[self.starts] >> np.uint64(8)
-        self.seen = np.add.reduceat(counts, self.starts) if len(keys) else counts
-
-    @classmethod
-    def read(cls, row) -> Model:
-        return cls(np.frombuffer(row.keys_, dtype=np.uint64), _ints(row.counts), [_ints(t) for t in row.tables], [_ints(p) for p in row.parents])
-
-    def lookup(self, tokens: np.ndarray, totals: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and averaged probability of every token."""
-
-        def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            if not len(known):
-                return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            return at, known[at] == wanted
-
-        word, has_word = find(self.words, tokens >> np.uint64(8))
-        pair, has_pair = find(self.keys, tokens)
-        ending = (tokens & np.uint64(255)).astype(np.int64)
-
-        def of(values: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
-            return np.where(there, values[at] if len(values) else 0, 0)
-
-        probability = np.zeros(len(tokens))
-        for tables, parents, total in zip(self.tables, self.parents, totals, strict=True):
-            served = np.add.reduceat(tables, self.starts) if len(tables) else tables
-            alone = total.word_probability(of(served, word, has_word), of(parents, word, has_word))
-            own = of(self.counts, pair, has_pair) - DISCOUNT * of(tables, pair, has_pair)
-            everyone = STRENGTH + total.customers[ending]
-            probability += (own + (STRENGTH + DISCOUNT * total.tables[ending]) * alone) / everyone
-        return of(self.seen, word, has_word), probability / len(totals)
+def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
+    """Training counts of all pairs in key order, one row per bucket; pairs of other texts count 0.
 
+    ``texts`` holds doc_id, text and whether to learn from it.
+    """
 
-def _count_tokens(texts: DataFrame, buckets: int) -> DataFrame:
-    """Counts of all token keys, one row per bucket."""
+    def add(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys = pair_keys(words, before)
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        first = order[starts]
+        return keys[starts], words[first], before[first], np.add.reduceat(counts[order].astype(np.int64), starts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 4 * DOCUMENTS):
-                found = [tokens_of(t.as_py() or "") for t in batch.column(1).slice(lo, 4 * DOCUMENTS)]
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            for lo in range(0, batch.num_rows, 2 * DOCUMENTS):
+                part = batch.slice(lo, 2 * DOCUMENTS)
+                found = [tokens_of(t.as_py() or "") for t in part.column(1)]
+                learn = np.repeat(part.column(2).to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+                keys, words, before, counts = add(*(np.concatenate(c) for c in zip(*found, strict=True)), learn)
                 edges = _bucket_edges(keys, buckets)
                 parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                columns = [pa.array(range(buckets), pa.int32()), [keys[p].tobytes() for p in parts], [counts[p].astype("<u4").tobytes() for p in parts]]
-                yield pa.RecordBatch.from_arrays([columns[0], *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", "keys", "counts"])
+                columns = [[c[p].tobytes() for p in parts] for c in (words, before, counts.astype("<u4"))]
+                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "words", "before", "counts"])
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        every = np.frombuffer(b"".join(parts["keys"]), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(parts["counts"]), dtype="<u4")
-        order = np.argsort(every)
-        every, counts = every[order], counts[order].astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))[: len(every)])
-        keys, counts = every[starts], np.add.reduceat(counts, starts) if len(every) else counts
-        first = np.minimum(counts, 1)
-        parents = np.ones(len(_by_word(keys)[0]), dtype=np.int64)
-        return pd.DataFrame({"bucket": [key[0]], "keys": [keys.tobytes()], "counts": [counts.tobytes()], "tables": [[first.tobytes()]], "parents": [[parents.tobytes()]]})
-
-    return texts.mapInArrow(scan, "bucket int, keys binary, counts binary").groupBy("bucket").applyInPandas(merge, MODEL)
-
+        words, before = _hashes(b"".join(parts["words"])), _hashes(b"".join(parts["before"]))
+        if len(words):
+            _, words, before, counts = add(words, before, np.frombuffer(b"".join(parts["counts"]), dtype="<u4"))
+        else:
+            counts = np.empty(0, dtype=np.int64)
+        return pd.DataFrame({"bucket": [key[0]], "words": [words.tobytes()], "before": [before.tobytes()], "counts": [counts.tobytes()]})
+
+    return texts.mapInArrow(scan, PAIRS).groupBy("bucket").applyInPandas(merge, PAIRS)
+
+
+def _messages(bucket: int, pairs: tuple, tables: np.ndarray, probability: np.ndarray, buckets: int) -> pd.DataFrame:
+    """A bucket's sums for the homes of its words and contexts, and what it keeps for itself."""
+    words, before, counts = pairs
+    rows = [(bucket, bucket, TABLES, None, tables.tobytes()), (bucket, bucket, PROBABILITY, None, probability.astype("<f4").tobytes())]
+    for about, ids in ((WORDS, words), (CONTEXTS, before)):
+        known, at = np.unique(ids, return_inverse=True)
+        sums = np.stack([np.bincount(at, x, len(known)) for x in (counts, tables)], axis=1).astype(np.int64)
+        edges = _bucket_edges(known, buckets)
+        rows += [(h, bucket, about, known[x:y].tobytes(), sums[x:y].tobytes()) for h, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if x < y]
+    return pd.DataFrame(rows, columns=["home", "bucket", "about", "ids", "numbers"])
+
+
+def _answer(messages: DataFrame, totals: Totals | None, turn: int) -> DataFrame:
+    """Totals of words (seen, served, parent tables) and contexts (customers, tables), in the order asked."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        out = [(r.bucket, r.about, r.home, r.numbers, 0, 0, 0, 0) for r in rows[rows["about"] >= TABLES].itertuples()]
+        for about in (WORDS, CONTEXTS):
+            asked = rows[rows["about"] == about].sort_values("bucket")
+            if asked.empty:
+                continue
+            known, at = np.unique(_hashes(b"".join(asked["ids"])), return_inverse=True)
+            numbers = _ints(b"".join(asked["numbers"])).reshape(-1, 2)
+            sums = np.stack([np.bincount(at, n, len(known)) for n in numbers.T], axis=1).astype(np.int64)
+            own = (0, 0, 0, 0)
+            if about == WORDS:
+                served = sums[:, 1]
+                parents = np.minimum(served, 1) if totals is None else seat(served, np.full(len(served), totals.new_word()), np.random.default_rng([turn, 0, key[0]]))
+                sums = np.column_stack([sums, parents])
+                own = (int(sums[:, 0].sum()), int(served.sum()), int(parents.sum()), int((served > 0).sum()))
+            ends = np.cumsum(asked["ids"].str.len().to_numpy() // 8)
+            for bucket, a, b in zip(asked["bucket"], np.append(0, ends[:-1]), ends, strict=True):
+                out.append((bucket, about, key[0], sums[at[a:b]].tobytes(), *own))
+                own = (0, 0, 0, 0)
+        return pd.DataFrame(out, columns=["bucket", "about", "home", "numbers", "tokens", "served", "parents", "words"])
+
+    return messages.groupBy("home").applyInPandas(run, REPLIES)
+
+
+def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[DataFrame, Totals]:
+    """Per bucket the sorted keys of all pairs with the word's training count and the averaged probability.
+
+    Rows of bucket -1 repeat the frequent pairs.
+    """
+    pairs = stage(_count_pairs(texts, buckets), "pair-counts")
+    samples = min(samples, sweeps + 1)
 
-def _totals(model: DataFrame) -> Totals:
-    """Totals of the newest sample: one row per restaurant reaches the driver."""
+    def read(row) -> tuple[np.ndarray, ...]:
+        return _hashes(row.words), _hashes(row.before), _ints(row.counts)
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.rename(columns={"keys": "keys_"}).itertuples():
-                m = Model.read(row)
-                ending = (m.keys & np.uint64(255)).astype(np.int64)
-                customers = np.bincount(ending, m.counts, ENDINGS).astype(np.int64)
-                tables = np.bincount(ending, m.tables[-1], ENDINGS).astype(np.int64)
-                yield pd.DataFrame({"ending": range(ENDINGS), "customers": customers, "tables": tables, "parents": 0, "words": 0})
-                yield pd.DataFrame({"ending": [0], "customers": 0, "tables": 0, "parents": m.parents[-1].sum(), "words": len(m.words)})
-
-    rows = model.mapInPandas(add, "ending int, customers bigint, tables bigint, parents bigint, words bigint")
-    sums = rows.groupBy("ending").agg(*[F.sum(c).alias(c) for c in ("customers", "tables", "parents", "words")]).collect()
-    customers, tables = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for r in sums:
-        customers[r.ending], tables[r.ending] = r.customers, r.tables
-    return Totals(customers, tables, sum(r.parents for r in sums), sum(r.words for r in sums))
-
-
-def _sweep(model: DataFrame, totals: Totals, turn: int, keep: int) -> DataFrame:
-    """Seat all customers anew; the newest ``keep`` samples stay."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.rename(columns={"keys": "keys_"}).itertuples():
-                m, random = Model.read(row), np.random.default_rng([turn, row.bucket])
-                served = np.add.reduceat(m.tables[-1], m.starts) if len(m.keys) else m.counts
-                alone = totals.word_probability(served, m.parents[-1])
-                ending = (m.keys & np.uint64(255)).astype(np.int64)
-                tables = seat(m.counts, (STRENGTH + DISCOUNT * totals.tables[ending]) * alone[m.word], random)
-                served = np.add.reduceat(tables, m.starts) if len(m.keys) else tables
-                base = (STRENGTH + DISCOUNT * totals.parent_tables) / (totals.words + 1)
-                parents = seat(served, np.full(len(served), base), random)
-                older = max(0, len(row.tables) + 1 - keep)
-                yield pd.DataFrame({
-                    "bucket": [row.bucket], "keys": [row.keys_], "counts": [row.counts],
-                    "tables": [[*row.tables, tables.tobytes()][older:]], "parents": [[*row.parents, parents.tobytes()][older:]],
-                })
-
-    return model.mapInPandas(run, MODEL)
-
-
-def _frequent(model: DataFrame, least: float) -> Model:
-    """The part of the model for words seen at least ``least`` times."""
-
-    def cut(arrays: list[np.ndarray], chosen: np.ndarray) -> list[bytes]:
-        return [a[chosen].tobytes() for a in arrays]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.rename(columns={"keys": "keys_"}).itertuples():
-                m = Model.read(row)
-                words = m.seen >= least
-                pairs = words[m.word] if len(m.keys) else words
-                yield pd.DataFrame({
-                    "bucket": [row.bucket], "keys": cut([m.keys], pairs), "counts": cut([m.counts], pairs),
-                    "tables": [cut(m.tables, pairs)], "parents": [cut(m.parents, words)],
-                })
-
-    rows = sorted((r for r in model.mapInPandas(run, MODEL).where("length(keys) > 0").collect()), key=lambda r: r.bucket)
-    samples = range(len(rows[0]["tables"]) if rows else 0)
-    return Model(
-        np.frombuffer(b"".join(r["keys"] for r in rows), dtype=np.uint64), _ints(b"".join(r["counts"] for r in rows)),
-        [_ints(b"".join(r["tables"][s] for r in rows)) for s in samples], [_ints(b"".join(r["parents"][s] for r in rows)) for s in samples],
-    )
+            for row in batch.itertuples():
+                own = read(row)
+                yield _messages(row.bucket, own, np.minimum(own[2], 1), np.zeros(len(own[2])), buckets)
+
+    def step(turn: int, totals: Totals):
+        def run(key: tuple, pair: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+            words, before, counts = own = read(next(pair.itertuples()))
+            said = [b"".join(replies[replies["about"] == about].sort_values("home")["numbers"]) for about in range(4)]
+            seen, served, parents = _ints(said[WORDS]).reshape(-1, 3)[np.unique(words, return_inverse=True)[1]].T
+            customers, context_tables = _ints(said[CONTEXTS]).reshape(-1, 2)[np.unique(before, return_inverse=True)[1]].T
+            tables, probability = _ints(said[TABLES]), np.frombuffer(said[PROBABILITY], dtype="<f4").astype(float)
+            alone = (served - DISCOUNT * parents + totals.new_word()) / (STRENGTH + totals.served)
+            new_table = (STRENGTH + DISCOUNT * context_tables) * alone
+            if turn > sweeps - samples:
+                probability = probability + (counts - DISCOUNT * tables + new_table) / (STRENGTH + customers) / samples
+            if turn < sweeps:
+                return _messages(key[0], own, seat(counts, new_table, np.random.default_rng([turn, 1, key[0]])), probability, buckets)
+            keys, often = pair_keys(words, before), counts >= max(1.0, totals.tokens / FREQUENT)
+            rows = [(b, *(c[chosen].tobytes() for c in (keys, seen, probability.astype("<f4")))) for b, chosen in ((key[0], slice(None)), (-1, often))]
+            return pd.DataFrame(rows, columns=["bucket", "keys", "seen", "probability"])
+
+        return run
+
+    messages, totals = pairs.mapInPandas(begin, MESSAGES), None
+    for turn in range(sweeps + 1):
+        replies = stage(_answer(messages, totals, turn), "seating")
+        totals = Totals(*(n or 0 for n in replies.agg(*[F.sum(c) for c in Totals._fields]).first()))
+        messages = pairs.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(step(turn, totals), MESSAGES if turn < sweeps else SCORES)
+    return stage(messages, "pair-scores"), totals
+
+
+def _lookup(keys: np.ndarray, scores: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of the word and probability of every pair; all are known."""
+    at = np.searchsorted(scores[0], keys)
+    return scores[1][at], scores[2][at].astype(float)
 
 
 def _sums(documents: np.ndarray, n: int, counts: np.ndarray, probability: np.ndarray) -> np.ndarray:
@@ -246,22 +238,15 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
     score.  Rows without doc_id are left out, and rows that share one are scored
     together.  Without training rows every word has the same probability.
     """
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    learn = F.lit(True) if held_out is None else F.coalesce(~held_out, F.lit(False))
+    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), learn.alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(48, -(-size // BUCKET_BYTES))
-    training = texts if held_out is None else texts.where(~held_out)
-    model = stage(_count_tokens(training, buckets), "word-counts")
-    history = [_totals(model)]
-    for turn in range(sweeps):
-        model = stage(_sweep(model, history[-1], turn, samples), "seating")
-        history.append(_totals(model))
-    totals = history[-min(samples, sweeps + 1) :]
-    train_tokens, words = int(totals[-1].customers.sum()), totals[-1].words
-    frequent = _frequent(model, max(1.0, train_tokens / FREQUENT))
-    if not frequent.tables:
-        empty = np.empty(0, dtype=np.int64)
-        frequent = Model(np.empty(0, dtype=np.uint64), empty, [empty] * len(totals), [empty] * len(totals))
-
+    model, totals = _learn(texts, buckets, sweeps, samples)
+    often = model.where("bucket < 0").collect()
+    frequent = [np.frombuffer(b"".join(r[c] for r in often), dtype=t) for c, t in (("keys", np.uint64), ("seen", np.int64), ("probability", "<f4"))]
+    order = np.argsort(frequent[0])
+    frequent = tuple(c[order] for c in frequent)
     names = ["bucket", "doc_ids", "owners", "keys", "sums"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,11 +254,11 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
         for batch in batches:
             for lo in range(0, batch.num_rows, DOCUMENTS):
                 part = batch.slice(lo, DOCUMENTS)
-                found = [tokens_of(t.as_py() or "") for t in part.column(1)]
+                found = [pair_keys(*tokens_of(t.as_py() or "")) for t in part.column(1)]
                 owners = np.repeat(np.arange(len(found), dtype="<u2"), [len(f) for f in found])
                 keys = np.concatenate(found)
-                here = np.isin(keys >> np.uint64(8), frequent.words)
-                sums = _sums(owners[here], len(found), *frequent.lookup(keys[here], totals))
+                here = np.isin(keys, frequent[0])
+                sums = _sums(owners[here], len(found), *_lookup(keys[here], frequent))
                 doc_ids = part.column(0).to_numpy().astype(np.int64)
                 order = np.argsort(keys[~here])
                 keys, owners = keys[~here][order], owners[~here][order]
@@ -287,32 +272,28 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))], names=names)
 
     def score(parts: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        if own.empty:
-            none = np.empty(0, dtype=np.int64)
-            known = Model(np.empty(0, dtype=np.uint64), none, [none] * len(totals), [none] * len(totals))
-        else:
-            known = Model.read(next(own.rename(columns={"keys": "keys_"}).itertuples()))
+        known = [np.frombuffer(b"".join(own[c]), dtype=t) for c, t in (("keys", np.uint64), ("seen", np.int64), ("probability", "<f4"))]
         ids, sums = [np.empty(0, dtype=np.int64)], [np.empty((0, 4))]
         for row in parts.rename(columns={"keys": "keys_"}).itertuples():
-            ids.append(np.frombuffer(row.doc_ids, dtype=np.int64))
+            ids.append(_ints(row.doc_ids))
             if row.sums is not None:
                 sums.append(np.frombuffer(row.sums).reshape(-1, 4))
             else:
-                found = known.lookup(np.frombuffer(row.keys_, dtype=np.uint64), totals)
-                sums.append(_sums(np.frombuffer(row.owners, dtype="<u2"), len(ids[-1]), *found))
+                sums.append(_sums(np.frombuffer(row.owners, dtype="<u2"), len(ids[-1]), *_lookup(_hashes(row.keys_), known)))
         frame = pd.DataFrame(np.concatenate(sums), columns=["n_tokens", "n_known", "seen", "score"])
         frame.insert(0, "doc_id", np.concatenate(ids))
         return frame
 
     packets = texts.mapInArrow(scan, "bucket int, doc_ids binary, owners binary, keys binary, sums binary")
-    partial = packets.groupBy("bucket").cogroup(model.groupBy("bucket")).applyInPandas(score, "doc_id bigint, n_tokens double, n_known double, seen double, score double")
+    own = model.where("bucket >= 0").groupBy("bucket")
+    partial = packets.groupBy("bucket").cogroup(own).applyInPandas(score, "doc_id bigint, n_tokens double, n_known double, seen double, score double")
     scored = partial.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "seen", "score")])
     return scored.select(
         "doc_id",
         F.col("n_tokens").cast("bigint"),
         F.col("n_known").cast("bigint"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("seen") - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + words + 1)))).alias("base_score"),
+        F.lit(totals.tokens).cast("bigint").alias("train_tokens"),
+        (F.col("seen") - F.col("n_tokens") * F.log10(F.lit(float(totals.tokens + totals.words + 1)))).alias("base_score"),
         "score",
     )
 
