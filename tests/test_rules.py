@@ -187,3 +187,10 @@ def test_iso_and_labels_across_the_epoch(spark):
         "9999-12-31T23:59:59.500000",
     ]
     assert [r.m for r in rows] == ["1969-12-31-23-59", "1970-01-01-00-00", "2025-03-03-07-05", "9999-12-31-23-59"]
+
+
+def test_bodies_are_parsed_once(spark):
+    bodies = spark.createDataFrame([("{}",)], "value string")
+    plan = C.valid(C.classify(bodies)).select(*C.TYPED_VIEW_COLUMNS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 2
+    assert plan.count("parse_json") <= 2

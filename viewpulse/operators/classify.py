@@ -65,6 +65,15 @@ def _t(name: str) -> str:
     return f"__t_{name}"
 
 
+def _computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` by a one-row generator.
+
+    Its outputs are new attributes, so the optimizer can neither copy their
+    expressions into every later use nor push a filter on them below it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def read_bodies(df: DataFrame, body: Column | str) -> DataFrame:
     """Add the working columns the rules read: the body text, the parsed
     document, and each view field's Variant value and JSON type.
@@ -72,23 +81,14 @@ def read_bodies(df: DataFrame, body: Column | str) -> DataFrame:
     ``body`` may be binary (decoded as UTF-8 without replacement, so invalid
     bytes stay detectable) or text.
     """
-    body_col = F.col(body) if isinstance(body, str) else body
-    text = body_col.cast("string")
-    trimmed = P.strip_edges(text)
-    # The parse runs inside a one-row generator.  Its outputs are new
-    # attributes, so the optimizer cannot push a later filter on the reason
-    # below it and re-run the parse inside the filter.
-    parsed = F.struct(
-        text.alias(_TEXT),
-        trimmed.alias(_TRIM),
-        F.when(P.is_utf8(text), P.parse_document(trimmed)).alias(_PARSED),
-    )
     # A repeated key is legal JSON; the last one counts.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    out = df.select("*", F.inline(F.array(parsed))).withColumn(_DOC, P.document(F.col(_PARSED), F.col(_TRIM)))
-    values = {_v(f): P.field(F.col(_DOC), f) for f in P.VIEW_FIELDS}
-    out = out.withColumns(values)
-    return out.withColumns({_t(f): P.json_type(F.col(_v(f))) for f in P.VIEW_FIELDS})
+    text = (F.col(body) if isinstance(body, str) else body).cast("string")
+    out = _computed_once(df, {_TEXT: text, _TRIM: P.strip_edges(text)})
+    out = _computed_once(out, {_PARSED: F.when(P.is_utf8(F.col(_TEXT)), P.parse_document(F.col(_TRIM)))})
+    out = _computed_once(out, {_DOC: P.document(F.col(_PARSED), F.col(_TRIM))})
+    out = _computed_once(out, {_v(f): P.field(F.col(_DOC), f) for f in P.VIEW_FIELDS})
+    return _computed_once(out, {_t(f): P.json_type(F.col(_v(f))) for f in P.VIEW_FIELDS})
 
 
 def drop_working(df: DataFrame) -> DataFrame:
