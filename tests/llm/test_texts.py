@@ -8,11 +8,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from viewpulse.llm.components import connected_components
+from viewpulse.llm.hashing import window_hashes, word_hashes
 from viewpulse.llm.language_model import score_documents
 from viewpulse.llm.mixing import fit_rates, mixing_rates
 from viewpulse.llm.near_duplicates import near_duplicate_groups
@@ -235,3 +238,43 @@ def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 30), (50, 50), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {**{i: 0 for i in range(21)}, 30: 30, 40: 30}
+
+
+def test_words_and_windows_have_their_own_hashes():
+    # Two words that agree under every hash that is a polynomial modulo 2**64.
+    bits = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    both = f"{bits} {bits.translate(str.maketrans('ab', 'ba'))} {bits}"
+    one, two, three = word_hashes(both)
+    assert one == three != two
+    data = np.frombuffer(both.encode(), dtype=np.uint8)
+    windows = window_hashes(data, 100)
+    assert len(windows) == len(data) - 99
+    assert len(set(windows.tolist())) == len({both[i : i + 100] for i in range(len(windows))})
+
+
+def test_stages_leave_further_columns_alone(spark, scratch):
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.random()) for _ in range(60)) for _ in range(60)]
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts)] + [(3, texts[3] + "More.", "en", "web", 1), (None, texts[5], "en", "web", 1)]
+    extra = ["copy", "copies", "of", "left", "mark", "owner", "rest", "kept", "words", "n_words", "rate", "component_id"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.concat(F.lit(c), F.md5("text")).alias(c) for c in extra])
+    spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    given = {tuple(r) for r in docs.select(extra).collect()}
+    for stage in (keep_good_documents, keep_one_of_each_group, cut_repeated_passages, mix_to_targets):
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        found = {tuple(r) for r in out.select(extra).collect()}
+        assert found <= given
+        assert found
+
+
+def test_pipeline_from_documents_to_sequences(spark, scratch, data_dir):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    pieces = corpus_pipeline.run(spark, scratch)
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert sequences
+    assert max(r.n for r in sequences) <= 1024
+    ids = {r.doc_id for r in spark.read.parquet(f"{scratch}/documents.parquet").select("doc_id").collect()}
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} <= ids

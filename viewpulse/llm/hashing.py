@@ -1,25 +1,19 @@
-"""Vectorised 64-bit hashes of words, shingles and byte windows within one text."""
+"""Vectorised 64-bit hashes of words, shingles and byte windows within one text.
+
+No hash is linear in the text, so no two texts collide whatever the constants,
+and nothing is kept from one text to the next.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
-_BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _PLACES = np.cumprod(np.full(64, np.uint64(0xD1342543DE82EF95)))
-_powers = np.ones((2, 1), dtype=np.uint64)
-
-
-def _tables(n: int) -> np.ndarray:
-    """Powers of the base and of its inverse up to ``n``; grown by doubling and kept."""
-    global _powers
-    if _powers.shape[1] <= n:
-        size = max(2 * n, 1 << 16)
-        _powers = np.ones((2, size), dtype=np.uint64)
-        np.cumprod(np.full(size - 1, _BASE), out=_powers[0, 1:])
-        np.cumprod(np.full(size - 1, _INVERSE), out=_powers[1, 1:])
-    return _powers
+_LONG = 256  # bytes from which a span is hashed by itself
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -29,36 +23,70 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of every span data[start:end]; equal bytes have equal hashes wherever they stand."""
-    powers = _tables(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[0, : len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers[1, starts])
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def lower_bytes(text: str | None) -> bytes:
+    """UTF-8 bytes of a text with A-Z as a-z; null is empty."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER)
+
+
+def spans_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    padded = np.zeros(len(inside) + 2, dtype=np.int8)
+    padded[1:-1] = inside
+    edges = np.flatnonzero(np.diff(padded))
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray | int = 0) -> np.ndarray:
+    """Hash of every span data[start:end]; equal bytes and seeds have equal hashes wherever they stand."""
+    sizes = (ends - starts).astype(np.int64)
+    out = mix(sizes.astype(np.uint64) + np.asarray(seeds, dtype=np.uint64))
+    eights = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, dtype=np.uint8)), 8)
+    for i in np.flatnonzero(sizes > _LONG):
+        own = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        out[i] = mix(out[i : i + 1] ^ np.frombuffer(own, dtype="<u8"))[0]
+    at = np.flatnonzero((sizes > 0) & (sizes <= _LONG))
+    left, place, state = sizes[at], starts[at], out[at]
+    while len(at):
+        unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
+        state = mix(state ^ (eights[place].view("<u8")[:, 0] << unused))
+        more = left > 8
+        if not more.all():
+            out[at[~more]] = state[~more]
+            at, left, place, state = at[more], left[more], place[more], state[more]
+        left, place = left - 8, place + 8
+    return out
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every ``width`` bytes, by start."""
-    powers = _tables(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[0, : len(data)], out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * powers[1, : len(data) + 1 - width])
-
-
-def word_tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and last byte of every word in order; A-Z count as a-z, words end at ASCII white space."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), dtype=np.uint8)
-    if not len(data):
-        return np.empty(0, dtype=np.uint64), data
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(inside))
-    return span_hashes(data, edges[::2], edges[1::2]), data[edges[1::2] - 1]
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words of a text in order."""
-    return word_tokens(text)[0]
+    """Hash of every ``width`` bytes, by start; put together from windows of 1, 2, 4, ... bytes."""
+    part, size = _BYTES[data], 1
+    out, done = None, 0
+    while True:
+        if width & size:
+            out = part if out is None else _chained(out, part, done)
+            done += size
+        if 2 * size > width:
+            return mix(out)
+        part = _chained(part, part, size)
+        size *= 2
+
+
+def _chained(first: np.ndarray, second: np.ndarray, gap: int) -> np.ndarray:
+    """Hashes of windows that start as ``first`` and go on, ``gap`` bytes later, as ``second``."""
+    n = len(second) - gap
+    out = first[:n] * _PLACES[0]
+    out ^= out >> np.uint64(29)
+    out += second[gap:]
+    return out
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the words of a text in order; A-Z count as a-z, words end at ASCII white space."""
+    data = np.frombuffer(lower_bytes(text), dtype=np.uint8)
+    return span_hashes(data, *spans_of(~_SPACE[data]))
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -20,28 +20,46 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     or whose doc_id belongs to another text too, gets a doc_id of 2**62 or more
     made from its content, so that it stays and follows those with their own.
     """
-    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("of"))
+    of, mark, owner = new_names(docs, "of", "mark", "owner")
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias(of))
     if unclear.isEmpty():
         return docs
-    clear = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("of")), "left_anti")
-    others = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("mark", F.xxhash64("doc_id", "text"))
-    owners = others.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("of")).agg(F.min("mark").alias("owner"))
-    made = F.shiftrightunsigned("mark", 2) + F.lit(1 << 62)
-    named = others.join(owners, F.col("doc_id") == F.col("of"), "left").withColumn("doc_id", F.when(F.col("mark") == F.col("owner"), F.col("doc_id")).otherwise(made))
+    clear = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col(of)), "left_anti")
+    others = docs.join(unclear, F.col("doc_id").eqNullSafe(F.col(of)), "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(mark, F.xxhash64("doc_id", "text"))
+    owners = others.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(of)).agg(F.min(mark).alias(owner))
+    made = F.shiftrightunsigned(mark, 2) + F.lit(1 << 62)
+    named = others.join(owners, F.col("doc_id") == F.col(of), "left").withColumn("doc_id", F.when(F.col(mark) == F.col(owner), F.col("doc_id")).otherwise(made))
     return clear.unionByName(named.select(*docs.columns))
 
 
+def new_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, lengthened until no column of ``docs`` has them."""
+    taken = {c.lower() for c in docs.columns}
+    out = []
+    for name in wanted:
+        while name in taken:
+            name += "_"
+        taken.add(name)
+        out.append(name)
+    return out
+
+
+def only_text(docs: DataFrame) -> DataFrame:
+    """What the operators read: further columns could clash with theirs."""
+    return docs.select("doc_id", "text")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rule and the learned quality rules."""
     docs = distinct_documents(docs)
-    kept = judged_statistics(docs, read_table(spark, folder, "labels")).where("kept").select("doc_id")
+    kept = judged_statistics(only_text(docs), read_table(spark, folder, "labels")).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group linked by a similarity of 0.8 or more."""
     docs = distinct_documents(docs)
-    kept = near_duplicate_groups(docs, percent=80).where("doc_id = component_id").select("doc_id")
+    kept = near_duplicate_groups(only_text(docs), percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
@@ -51,23 +69,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A cut can fall within a character; what is left of it is dropped.
     """
     docs = distinct_documents(docs)
-    left = cut_repeats(docs)
+    of, rest = new_names(docs, "of", "rest")
     whole = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(whole), whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
-    cut = left.select(F.col("doc_id").alias("of"), text.alias("left"))
-    rest = docs.join(cut, F.col("doc_id") == F.col("of")).where("left != ''")
-    changed = {"text": F.col("left"), "n_chars": F.length("left")}
-    return rest.select(*[changed[c].cast(t.dataType).alias(c) if c in changed else F.col(c) for c, t in zip(docs.columns, docs.schema, strict=True)])
+    cut = cut_repeats(only_text(docs)).select(F.col("doc_id").alias(of), text.alias(rest))
+    joined = docs.join(cut, F.col("doc_id") == F.col(of)).where(F.col(rest) != "")
+    changed = {"text": F.col(rest), "n_chars": F.length(rest)}
+    return joined.select(*[changed[c].cast(t.dataType).alias(c) if c in changed else F.col(c) for c, t in zip(docs.columns, docs.schema, strict=True)])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that domains come to their target weights."""
     docs = distinct_documents(docs)
-    copies = mixing_rates(docs, read_table(spark, folder, "labels")).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    of, copies, copy = new_names(docs, "of", "copies", "copy")
+    rates = mixing_rates(only_text(docs), read_table(spark, folder, "labels")).where("copies > 0").select(F.col("doc_id").alias(of), F.col("copies").alias(copies))
+    repeated = docs.join(rates, F.col("doc_id") == F.col(of)).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents placed in sequences of 1,024 tokens, with their token ids."""
-    return pack_documents(docs, read_ranks(), added=read_added_tokens())
+    return pack_documents(only_text(docs), read_ranks(), added=read_added_tokens())
