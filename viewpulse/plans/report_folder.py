@@ -14,6 +14,7 @@ from viewpulse.plans import common, view_reports
 from viewpulse.plans.view_reports import minute_report_of
 from viewpulse.session import run_folder
 from viewpulse.sinks import report_store as S
+from viewpulse.sinks.report_layers import add_layer, read_layers
 
 FOLDER_COLUMNS = [f.name for f in S.REPORT_FOLDER_SCHEMA.fields]
 
@@ -53,17 +54,17 @@ def backfill_report_overwrite(
 ) -> DataFrame:
     """Backfill a minute range of the report from all views, late ones included.
 
-    First the folder is written from the messages that had reached the broker
+    First the report is written from the messages that had reached the broker
     by ``arrived_by``; then the minutes in ``[start, end)`` are recomputed from
-    all messages and only their partitions are replaced.  Running the
-    backfill twice gives the same folder.
+    all messages and replace the old ones in one step, so that no reader ever
+    finds the range half done.  Running the backfill twice gives the same report.
     """
     out = f"{run_folder(spark, 'backfill_report_overwrite')}/report"
     messages = common.messages(spark, folder)
     early = messages.filter(F.col("broker_time") < F.lit(arrived_by))
-    S.write_report(_minute_report(spark, folder, early), out)
-    S.overwrite_report_range(_minute_report(spark, folder, messages), out, start, end)
-    return S.read_report(spark, out).select(*FOLDER_COLUMNS)
+    add_layer(_minute_report(spark, folder, early), out)
+    add_layer(_minute_report(spark, folder, messages), out, start, end)
+    return read_layers(spark, out).select(*FOLDER_COLUMNS)
 
 
 def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
