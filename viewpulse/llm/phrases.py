@@ -31,7 +31,7 @@ LONGEST = 3
 BITMAP_BITS = 26
 FAN_BITS = 10
 REGION_BYTES = 16 << 20  # text whose phrases one merge task holds
-FLUSH_WORDS = 3_000_000
+FLUSH_WORDS = 1_500_000
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t"))
 FILTER = "region bigint, slots binary, remainders binary, counts binary"
@@ -48,14 +48,14 @@ def _words(texts: list[bytes], languages: list[str], seed: int) -> tuple[np.ndar
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[str]]]:
-    """Texts in lower case with their languages, some megabytes at a time."""
+    """Texts in lower case with their languages, about two megabytes at a time."""
     for batch in batches:
         texts, size, lo = [], 0, 0
         languages = batch.column(0).to_pylist()
         for i, text in enumerate(batch.column(1)):
             texts.append(lower_bytes(text.as_py()))
             size += len(texts[-1])
-            if size > 8 << 20 or i == batch.num_rows - 1:
+            if size > 2 << 20 or i == batch.num_rows - 1:
                 yield texts, languages[lo : i + 1]
                 texts, size, lo = [], 0, i + 1
 
