@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.hashing import mix, word_hashes
-from viewpulse.llm.tables import read_table, stage
+from viewpulse.llm.tables import read_table, restart_stalled_workers, stage
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
@@ -228,7 +228,7 @@ def _sums(documents: np.ndarray, n: int, counts: np.ndarray, probability: np.nda
     return np.stack([np.bincount(documents, v, n) for v in values], axis=1)
 
 
-def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps: int = 3, samples: int = 2) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps: int = 3, samples: int = 2, patience: int = 30) -> DataFrame:
     """Log10 probability of every whole text, by the model and by smoothed word counts.
 
     Learns from the rows where ``held_out`` (a condition on doc_id, by default
@@ -237,7 +237,13 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
     n_tokens, n_known (tokens seen in training), train_tokens, base_score and
     score.  Rows without doc_id are left out, and rows that share one are scored
     together.  Without training rows every word has the same probability.
+    A task whose Python worker stalls for ``patience`` seconds is tried again.
     """
+    with restart_stalled_workers(documents.sparkSession, patience):
+        return stage(_scores(documents, held_out, sweeps, samples), "text-scores")
+
+
+def _scores(documents: DataFrame, held_out: Column | None, sweeps: int, samples: int) -> DataFrame:
     learn = F.lit(True) if held_out is None else F.coalesce(~held_out, F.lit(False))
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), learn.alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -32,6 +32,7 @@ BITMAP_BITS = 26
 FAN_BITS = 10
 REGION_BYTES = 16 << 20  # text whose phrases one merge task holds
 FLUSH_WORDS = 1_500_000
+PARTS = 32
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BLANKS = np.isin(np.arange(256), list(b" \t"))
 FILTER = "region bigint, slots binary, remainders binary, counts binary"
@@ -263,8 +264,11 @@ def collocations(documents: DataFrame, least: int = 10, top: int = 2000, inside_
         F.struct(_score("n", F.col("left"), F.col("f2")).alias("score"), F.lit(2).alias("k"), F.col("left").alias("l"), F.col("f2").alias("r")),
     )
     three = cuts.select("lang", F.concat_ws(" ", "word0", "word1", "word2").alias("phrase"), F.col("n").alias("a"), cut.alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = two.unionByName(three).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    # The best of each of many parts come first, so that no task orders all phrases of a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    leading = two.unionByName(three).withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("place") <= top)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

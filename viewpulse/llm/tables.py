@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.session import run_folder
@@ -24,3 +27,22 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, job)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def restart_stalled_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
+    """Within this block, a Python worker that exchanges no data for so long is ended and its task tried again.
+
+    Large groups that go in and out of a worker at the same time can leave it and
+    Spark waiting for each other.  ``seconds`` must exceed what one group takes.
+    """
+    wanted = {"idleTimeoutSeconds": str(seconds), "killOnIdleTimeout": "true"}
+    settings = {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in wanted.items()}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None or value.startswith("<") else spark.conf.set(name, value)
