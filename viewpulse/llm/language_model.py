@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.hashing import mix, word_hashes
-from viewpulse.llm.tables import read_table, restart_stalled_workers, stage
+from viewpulse.llm.tables import Relay, read_table, restart_stalled_workers, stage
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
@@ -177,7 +177,8 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
 
     Rows of bucket -1 repeat the frequent pairs.
     """
-    pairs = stage(_count_pairs(texts, buckets), "pair-counts")
+    counted, seating = (Relay(texts.sparkSession, job) for job in ("pair-counts", "seating"))
+    pairs = counted.stage(_count_pairs(texts, buckets))
     samples = min(samples, sweeps + 1)
 
     def read(row) -> tuple[np.ndarray, ...]:
@@ -210,10 +211,13 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
 
     messages, totals = pairs.mapInPandas(begin, MESSAGES), None
     for turn in range(sweeps + 1):
-        replies = stage(_answer(messages, totals, turn), "seating")
+        replies = seating.stage(_answer(messages, totals, turn))
         totals = Totals(*(n or 0 for n in replies.agg(*[F.sum(c) for c in Totals._fields]).first()))
         messages = pairs.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(step(turn, totals), MESSAGES if turn < sweeps else SCORES)
-    return stage(messages, "pair-scores"), totals
+    scores = stage(messages, "pair-scores")
+    seating.end()
+    counted.end()
+    return scores, totals
 
 
 def _lookup(keys: np.ndarray, scores: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,28 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Relay:
+    """Stages each table of a series in turn and deletes the one before it, which nothing reads any more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._job, self._made = spark, job, None
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write the next table, which may be computed from the last one."""
+        folder = run_folder(self._spark, self._job)
+        df.write.option("compression", "zstd").parquet(f"{folder}/table")
+        self.end()
+        self._made = folder
+        return self._spark.read.schema(df.schema).parquet(f"{folder}/table")
+
+    def end(self) -> None:
+        """Delete the last table."""
+        if self._made:
+            made = self._spark._jvm.org.apache.hadoop.fs.Path(self._made)
+            made.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(made, True)
+            self._made = None
+
+
 @contextmanager
 def restart_stalled_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
     """Within this block, a Python worker that exchanges no data for so long is ended and its task tried again.
