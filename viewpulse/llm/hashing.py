@@ -74,6 +74,22 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+def joined_hashes(data: np.ndarray, windows: np.ndarray, width: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of at least ``width`` bytes, put together from the ``width``-byte windows that cover them."""
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64) ^ windows[ends - width])
+    long = sizes > 16 * width
+    out[long] = span_hashes(data, starts[long], ends[long])
+    at = np.flatnonzero(~long)
+    place, last = starts[at], ends[at] - width
+    while len(at):
+        out[at] = mix(out[at] ^ windows[place])
+        place = place + width
+        more = place < last
+        at, place, last = at[more], place[more], last[more]
+    return out
+
+
 def _chained(first: np.ndarray, second: np.ndarray, gap: int) -> np.ndarray:
     """Hashes of windows that start as ``first`` and go on, ``gap`` bytes later, as ``second``."""
     n = len(second) - gap

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.hashing import span_hashes, window_hashes
+from viewpulse.llm.hashing import joined_hashes, span_hashes, window_hashes
 from viewpulse.llm.tables import read_table, stage
 
 SEED = 40
@@ -48,7 +48,7 @@ def regions_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     entering = (seeds[reach - 1 :] == lowest).astype(np.int64)
     times = (np.lib.stride_tricks.sliding_window_view(seeds, reach)[starts] == lowest[starts, None]).sum(axis=1)
     times += np.add.reduceat(entering, starts) - entering[starts]
-    return lowest[starts], span_hashes(data, starts, stops + (length - 1)), starts, stops - starts, times > 1
+    return lowest[starts], joined_hashes(data, seeds, width, starts, stops + (length - 1)), starts, stops - starts, times > 1
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
