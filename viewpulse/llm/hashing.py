@@ -83,11 +83,11 @@ def joined_hashes(data: np.ndarray, windows: np.ndarray, width: int, starts: np.
     at = np.flatnonzero(~long)
     place, last = starts[at], ends[at] - width
     while len(at):
-        out[at] = mix(out[at] ^ windows[place])
+        out[at] = (out[at] ^ windows[place]) * _PLACES[0]
         place = place + width
         more = place < last
         at, place, last = at[more], place[more], last[more]
-    return out
+    return mix(out)
 
 
 def _chained(first: np.ndarray, second: np.ndarray, gap: int) -> np.ndarray:
