@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.hashing import mix, word_hashes
-from viewpulse.llm.tables import Relay, read_table, restart_stalled_workers, stage
+from viewpulse.llm.tables import Relay, free_shuffles_early, read_table, restart_stalled_workers, stage
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
@@ -97,7 +97,7 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
 
 
 def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
-    """Training counts of all pairs in key order, one row per bucket; pairs of other texts count 0.
+    """Training counts of all pairs in key order, one row per bucket that has any; pairs of other texts count 0.
 
     ``texts`` holds doc_id, text and whether to learn from it.
     """
@@ -118,16 +118,13 @@ def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
                 learn = np.repeat(part.column(2).to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
                 keys, words, before, counts = add(*(np.concatenate(c) for c in zip(*found, strict=True)), learn)
                 edges = _bucket_edges(keys, buckets)
-                parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                columns = [[c[p].tobytes() for p in parts] for c in (words, before, counts.astype("<u4"))]
-                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "words", "before", "counts"])
+                parts = {b: slice(x, y) for b, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if x < y}
+                columns = [[c[p].tobytes() for p in parts.values()] for c in (words, before, counts.astype("<u4"))]
+                yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "words", "before", "counts"])
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         words, before = _hashes(b"".join(parts["words"])), _hashes(b"".join(parts["before"]))
-        if len(words):
-            _, words, before, counts = add(words, before, np.frombuffer(b"".join(parts["counts"]), dtype="<u4"))
-        else:
-            counts = np.empty(0, dtype=np.int64)
+        _, words, before, counts = add(words, before, np.frombuffer(b"".join(parts["counts"]), dtype="<u4"))
         return pd.DataFrame({"bucket": [key[0]], "words": [words.tobytes()], "before": [before.tobytes()], "counts": [counts.tobytes()]})
 
     return texts.mapInArrow(scan, PAIRS).groupBy("bucket").applyInPandas(merge, PAIRS)
@@ -243,7 +240,8 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
     together.  Without training rows every word has the same probability.
     A task whose Python worker stalls for ``patience`` seconds is tried again.
     """
-    with restart_stalled_workers(documents.sparkSession, patience):
+    spark = documents.sparkSession
+    with restart_stalled_workers(spark, patience), free_shuffles_early(spark):
         return stage(_scores(documents, held_out, sweeps, samples), "text-scores")
 
 

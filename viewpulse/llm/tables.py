@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,19 +52,32 @@ class Relay:
 
 
 @contextmanager
-def restart_stalled_workers(spark: SparkSession, seconds: int) -> Iterator[None]:
-    """Within this block, a Python worker that exchanges no data for so long is ended and its task tried again.
-
-    Large groups that go in and out of a worker at the same time can leave it and
-    Spark waiting for each other.  ``seconds`` must exceed what one group takes.
-    """
-    wanted = {"idleTimeoutSeconds": str(seconds), "killOnIdleTimeout": "true"}
-    settings = {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in wanted.items()}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Change session settings within this block only."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None or value.startswith("<") else spark.conf.set(name, value)
+
+
+def restart_stalled_workers(spark: SparkSession, seconds: int) -> AbstractContextManager[None]:
+    """Within this block, a Python worker that exchanges no data for so long is ended and its task tried again.
+
+    Large groups that go in and out of a worker at the same time can leave it and
+    Spark waiting for each other.  ``seconds`` must exceed what one group takes.
+    """
+    wanted = {"idleTimeoutSeconds": str(seconds), "killOnIdleTimeout": "true"}
+    return _settings(spark, {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in wanted.items()})
+
+
+def free_shuffles_early(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, shuffle files go once the query that made them ends.
+
+    For jobs that stage one table after the other: their shuffles would otherwise
+    stay on disk until the garbage collector of Spark's driver finds them.
+    """
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
