@@ -15,7 +15,7 @@ tokens are few, so the scan scores them itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,8 @@ BUCKET_BYTES = 16 << 20
 FREQUENT = 1_000  # a pair is frequent if it makes up at least one in so many tokens, so there are at most so many
 DOCUMENTS = 1_000
 WORDS, CONTEXTS, TABLES, PROBABILITY = range(4)  # what a message is about
-PAIRS = "bucket int, words binary, before binary, counts binary"
+COUNTS = "bucket int, words binary, before binary, counts binary"
+PAIRS = "bucket int, words binary, contexts binary, word_at binary, context_at binary, counts binary"
 MESSAGES = "home int, bucket int, about int, ids binary, numbers binary"
 REPLIES = "bucket int, about int, home int, numbers binary, tokens bigint, served bigint, parents bigint, words bigint"
 SCORES = "bucket int, keys binary, seen binary, probability binary"
@@ -64,6 +65,30 @@ def _ints(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.int64)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers with all their first bytes, then all second ones, and so on: most are small, and runs of zeros compress to nothing."""
+    return np.ascontiguousarray(numbers, dtype="<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _unpacked(parts: Iterable[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(p, dtype=np.uint8).reshape(8, -1).T for p in parts]
+    return np.concatenate([np.empty((0, 8), dtype=np.uint8), *planes]).view("<i8")[:, 0]
+
+
+class Pairs(NamedTuple):
+    """The pairs of one bucket, by word: its words and contexts once each, and which of them and how many a pair has."""
+
+    words: np.ndarray
+    contexts: np.ndarray
+    word_at: np.ndarray
+    context_at: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def read(cls, row) -> Pairs:
+        return cls(_hashes(row.words), _hashes(row.contexts), *(_unpacked([c]) for c in (row.word_at, row.context_at, row.counts)))
+
+
 class Totals(NamedTuple):
     """Training tokens; customers, tables and distinct words of the parent restaurant."""
 
@@ -97,7 +122,7 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
 
 
 def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
-    """Training counts of all pairs in key order, one row per bucket that has any; pairs of other texts count 0.
+    """Training counts of all pairs, one row per bucket that has any; pairs of other texts count 0.
 
     ``texts`` holds doc_id, text and whether to learn from it.
     """
@@ -125,20 +150,22 @@ def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         words, before = _hashes(b"".join(parts["words"])), _hashes(b"".join(parts["before"]))
         _, words, before, counts = add(words, before, np.frombuffer(b"".join(parts["counts"]), dtype="<u4"))
-        return pd.DataFrame({"bucket": [key[0]], "words": [words.tobytes()], "before": [before.tobytes()], "counts": [counts.tobytes()]})
+        words, word_at = np.unique(words, return_inverse=True)
+        contexts, context_at = np.unique(before, return_inverse=True)
+        order = np.lexsort((context_at, word_at))
+        row = (key[0], words.tobytes(), contexts.tobytes(), *(_packed(c[order]) for c in (word_at, context_at, counts)))
+        return pd.DataFrame([row], columns=["bucket", *Pairs._fields])
 
-    return texts.mapInArrow(scan, PAIRS).groupBy("bucket").applyInPandas(merge, PAIRS)
+    return texts.mapInArrow(scan, COUNTS).groupBy("bucket").applyInPandas(merge, PAIRS)
 
 
-def _messages(bucket: int, pairs: tuple, tables: np.ndarray, probability: np.ndarray, buckets: int) -> pd.DataFrame:
+def _messages(bucket: int, pairs: Pairs, tables: np.ndarray, probability: np.ndarray, buckets: int) -> pd.DataFrame:
     """A bucket's sums for the homes of its words and contexts, and what it keeps for itself."""
-    words, before, counts = pairs
-    rows = [(bucket, bucket, TABLES, None, tables.tobytes()), (bucket, bucket, PROBABILITY, None, probability.astype("<f4").tobytes())]
-    for about, ids in ((WORDS, words), (CONTEXTS, before)):
-        known, at = np.unique(ids, return_inverse=True)
-        sums = np.stack([np.bincount(at, x, len(known)) for x in (counts, tables)], axis=1).astype(np.int64)
+    rows = [(bucket, bucket, TABLES, None, _packed(tables)), (bucket, bucket, PROBABILITY, None, probability.astype("<f4").tobytes())]
+    for about, known, at in ((WORDS, pairs.words, pairs.word_at), (CONTEXTS, pairs.contexts, pairs.context_at)):
+        sums = np.stack([np.bincount(at, x, len(known)) for x in (pairs.counts, tables)], axis=1).astype(np.int64)
         edges = _bucket_edges(known, buckets)
-        rows += [(h, bucket, about, known[x:y].tobytes(), sums[x:y].tobytes()) for h, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if x < y]
+        rows += [(h, bucket, about, known[x:y].tobytes(), _packed(sums[x:y])) for h, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if x < y]
     return pd.DataFrame(rows, columns=["home", "bucket", "about", "ids", "numbers"])
 
 
@@ -152,7 +179,7 @@ def _answer(messages: DataFrame, totals: Totals | None, turn: int) -> DataFrame:
             if asked.empty:
                 continue
             known, at = np.unique(_hashes(b"".join(asked["ids"])), return_inverse=True)
-            numbers = _ints(b"".join(asked["numbers"])).reshape(-1, 2)
+            numbers = _unpacked(asked["numbers"]).reshape(-1, 2)
             sums = np.stack([np.bincount(at, n, len(known)) for n in numbers.T], axis=1).astype(np.int64)
             own = (0, 0, 0, 0)
             if about == WORDS:
@@ -162,7 +189,7 @@ def _answer(messages: DataFrame, totals: Totals | None, turn: int) -> DataFrame:
                 own = (int(sums[:, 0].sum()), int(served.sum()), int(parents.sum()), int((served > 0).sum()))
             ends = np.cumsum(asked["ids"].str.len().to_numpy() // 8)
             for bucket, a, b in zip(asked["bucket"], np.append(0, ends[:-1]), ends, strict=True):
-                out.append((bucket, about, key[0], sums[at[a:b]].tobytes(), *own))
+                out.append((bucket, about, key[0], _packed(sums[at[a:b]]), *own))
                 own = (0, 0, 0, 0)
         return pd.DataFrame(out, columns=["bucket", "about", "home", "numbers", "tokens", "served", "parents", "words"])
 
@@ -178,30 +205,30 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
     pairs = counted.stage(_count_pairs(texts, buckets))
     samples = min(samples, sweeps + 1)
 
-    def read(row) -> tuple[np.ndarray, ...]:
-        return _hashes(row.words), _hashes(row.before), _ints(row.counts)
-
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                own = read(row)
-                yield _messages(row.bucket, own, np.minimum(own[2], 1), np.zeros(len(own[2])), buckets)
+                own = Pairs.read(row)
+                yield _messages(row.bucket, own, np.minimum(own.counts, 1), np.zeros(len(own.counts)), buckets)
 
     def step(turn: int, totals: Totals):
         def run(key: tuple, pair: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-            words, before, counts = own = read(next(pair.itertuples()))
-            said = [b"".join(replies[replies["about"] == about].sort_values("home")["numbers"]) for about in range(4)]
-            seen, served, parents = _ints(said[WORDS]).reshape(-1, 3)[np.unique(words, return_inverse=True)[1]].T
-            customers, context_tables = _ints(said[CONTEXTS]).reshape(-1, 2)[np.unique(before, return_inverse=True)[1]].T
-            tables, probability = _ints(said[TABLES]), np.frombuffer(said[PROBABILITY], dtype="<f4").astype(float)
+            own = Pairs.read(next(pair.itertuples()))
+            counts = own.counts
+            said = [replies[replies["about"] == about].sort_values("home")["numbers"] for about in range(4)]
+            seen, served, parents = _unpacked(said[WORDS]).reshape(-1, 3)[own.word_at].T
+            customers, context_tables = _unpacked(said[CONTEXTS]).reshape(-1, 2)[own.context_at].T
+            tables, probability = _unpacked(said[TABLES]), np.frombuffer(b"".join(said[PROBABILITY]), dtype="<f4").astype(float)
             alone = (served - DISCOUNT * parents + totals.new_word()) / (STRENGTH + totals.served)
             new_table = (STRENGTH + DISCOUNT * context_tables) * alone
             if turn > sweeps - samples:
                 probability = probability + (counts - DISCOUNT * tables + new_table) / (STRENGTH + customers) / samples
             if turn < sweeps:
                 return _messages(key[0], own, seat(counts, new_table, np.random.default_rng([turn, 1, key[0]])), probability, buckets)
-            keys, often = pair_keys(words, before), counts >= max(1.0, totals.tokens / FREQUENT)
-            rows = [(b, *(c[chosen].tobytes() for c in (keys, seen, probability.astype("<f4")))) for b, chosen in ((key[0], slice(None)), (-1, often))]
+            keys = pair_keys(own.words[own.word_at], own.contexts[own.context_at])
+            order = np.argsort(keys)
+            often = order[counts[order] >= max(1.0, totals.tokens / FREQUENT)]
+            rows = [(b, *(c[chosen].tobytes() for c in (keys, seen, probability.astype("<f4")))) for b, chosen in ((key[0], order), (-1, often))]
             return pd.DataFrame(rows, columns=["bucket", "keys", "seen", "probability"])
 
         return run
