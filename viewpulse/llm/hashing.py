@@ -79,7 +79,8 @@ def joined_hashes(data: np.ndarray, windows: np.ndarray, width: int, starts: np.
     sizes = ends - starts
     out = mix(sizes.astype(np.uint64) ^ windows[ends - width])
     long = sizes > 16 * width
-    out[long] = span_hashes(data, starts[long], ends[long])
+    if long.any():
+        out[long] = span_hashes(data, starts[long], ends[long])
     at = np.flatnonzero(~long)
     place, last = starts[at], ends[at] - width
     while len(at):

@@ -36,8 +36,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - (width - done)], out[width - done :]) if done < width else out
 
 
-def regions_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Every region of a text of at least ``length`` bytes: seed, content hash, first window, windows, whether its seed recurs in it."""
+def regions_of(data: np.ndarray, length: int, contents: bool = True) -> tuple[np.ndarray, ...]:
+    """Every region of a text of at least ``length`` bytes: seed, whether the seed recurs in it, first window, windows, content hash.
+
+    Content hashes take much of the time and are left out on request.
+    """
     width = min(SEED, length)
     seeds = window_hashes(data, width)
     reach = length + 1 - width
@@ -46,9 +49,10 @@ def regions_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     stops = np.append(starts[1:], len(lowest))
     # Seeds in the first window, and those that enter with a later one.
     entering = (seeds[reach - 1 :] == lowest).astype(np.int64)
-    times = (np.lib.stride_tricks.sliding_window_view(seeds, reach)[starts] == lowest[starts, None]).sum(axis=1)
+    times = (seeds[starts[:, None] + np.arange(reach)] == lowest[starts, None]).sum(axis=1)
     times += np.add.reduceat(entering, starts) - entering[starts]
-    return lowest[starts], joined_hashes(data, seeds, width, starts, stops + (length - 1)), starts, stops - starts, times > 1
+    regions = lowest[starts], times > 1, starts, stops - starts
+    return (*regions, joined_hashes(data, seeds, width, starts, stops + (length - 1))) if contents else regions
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
@@ -134,25 +138,29 @@ def _spans_batch(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], names=["doc_id", "start", "stop"])
 
 
-def _regions(texts: DataFrame, length: int) -> DataFrame:
-    """All regions of all texts, see ``regions_of``."""
+def _regions(texts: DataFrame, length: int, contents: bool) -> DataFrame:
+    """All regions of all texts, see ``regions_of``; without contents only their seeds and whether these recur."""
+    kept = {"seed": "bigint", "recurs": "boolean"} | ({"start": "int", "windows": "int", "content": "bigint", "doc_id": "bigint"} if contents else {})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):
                 part = batch.slice(lo, 1000)
                 found = [
-                    (np.full(len(r[0]), doc_id), *r)
+                    (*r, np.full(len(r[0]), doc_id))
                     for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True)
                     if len(data := np.frombuffer(text.as_py() or b"", dtype=np.uint8)) >= length
-                    for r in [regions_of(data, length)]
+                    for r in [regions_of(data, length, contents)]
                 ]
                 if found:
-                    doc, seed, content, start, windows, recurs = (np.concatenate(c) for c in zip(*found, strict=True))
-                    columns = [pa.array(seed.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(windows, pa.int32()), pa.array(recurs)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["seed", "content", "doc_id", "start", "windows", "recurs"])
+                    seed, recurs, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
+                    columns = [pa.array(seed.view(np.int64)), pa.array(recurs)]
+                    if contents:
+                        start, windows, content, doc = rest
+                        columns += [pa.array(start, pa.int32()), pa.array(windows, pa.int32()), pa.array(content.view(np.int64)), pa.array(doc, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=list(kept))
 
-    return texts.mapInArrow(run, "seed bigint, content bigint, doc_id bigint, start int, windows int, recurs boolean")
+    return texts.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kept.items()))
 
 
 def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
@@ -161,11 +169,10 @@ def repeated_spans(texts: DataFrame, length: int = 100) -> DataFrame:
     ``texts`` holds doc_id and ``text`` (binary).
     """
     position = F.struct("doc_id", "start")
-    regions = _regions(texts, length)
     # A seed that recurs within its region may repeat there too.
     kinds_of = F.sum(F.when(F.col("recurs"), 2).otherwise(1)).alias("n")
-    several = regions.groupBy("seed").agg(kinds_of).where("n > 1").select("seed")
-    regions = stage(regions.join(several, "seed"), "shared-regions")
+    several = _regions(texts, length, contents=False).groupBy("seed").agg(kinds_of).where("n > 1").select("seed")
+    regions = stage(_regions(texts, length, contents=True).join(several, "seed"), "shared-regions")
     firsts = regions.groupBy("seed", "content").agg(F.min(position).alias("first"), F.first("windows").alias("windows"), F.first("recurs").alias("recurs"), F.count("*").alias("n"))
     firsts = stage(firsts, "distinct-regions")
     copied = regions.join(firsts.where("n > 1").select("seed", "content", "first"), ["seed", "content"]).where(position != F.col("first"))
