@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.operators.enrich import with_duration
+from viewpulse.operators.forecast import forecast_day
 from viewpulse.operators.on_screen import peak_on_screen
 from viewpulse.plans import common, view_store
 from viewpulse.session import run_folder
 
 SKETCH_SIZE = 800  # rank error below half a percent
+FORECAST_DAY = date(2025, 3, 4)
 
 
 def distinct_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +87,11 @@ def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return duration_summary(spark.read.parquet(path))
 
 
+def delivery_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How many topic views each campaign was to get in every hour of a day, by the day before, and how many it got."""
+    return forecast_day(common.parsed_messages(spark, folder), common.campaigns(spark, folder), FORECAST_DAY)
+
+
 _VIEWS = f"SELECT *, {common.VIEW_DURATION_SQL} AS seconds FROM ({view_store.VIEW_STORE_SQL})"
 
 PEAK_VIEWS_SQL = f"""
