@@ -81,3 +81,27 @@ def test_a_day_is_added_once_even_if_its_first_run_stops(spark, data_dir, scratc
     wanted = report_history._figures(valid(classified), campaigns).drop("total_duration")
     assert normalise([tuple(r) for r in live.collect()]) == normalise([tuple(r) for r in wanted.collect()])
     assert report_history.rejected_messages(spark, scratch).count() == rejected(classified).count()
+
+
+def test_covered_and_unwanted_layers_are_not_read(spark, scratch, monkeypatch):
+    for count in (1, 2, 3):
+        add_layer(report(spark, range(6), count), scratch, *([START + timedelta(minutes=4)] if count == 3 else []))
+    listed = []
+    read = report_layers.read_report
+    monkeypatch.setattr(report_layers, "read_report", lambda s, path, schema: listed.append(path) or read(s, path, schema))
+    assert counts(read_layers(spark, scratch)) == {**{m: {2} for m in range(4)}, 4: {3}, 5: {3}}
+    assert len(listed) == 2
+    assert counts(read_layers(spark, scratch, ranges=[("2025-03-03-06-05", "2025-03-03~")])) == {5: {3}}
+    assert counts(read_layers(spark, scratch, ranges=[("2025-03-03-06-03", "2025-03-03-06-05")])) == {3: {2}, 4: {3}}
+
+
+def test_a_run_lists_only_layers_with_its_days(spark, data_dir, scratch, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    messages, campaigns = common.messages(spark, folder), common.campaigns(spark, folder)
+    report_history.add_day(messages, campaigns, scratch, date(2025, 3, 3))
+    listed = []
+    read = report_layers.read_report
+    monkeypatch.setattr(report_layers, "read_report", lambda s, path, schema: listed.append(path) or read(s, path, schema))
+    report_history.add_day(messages, campaigns, scratch, date(2025, 3, 4))
+    report_history.changes(spark, scratch).collect()
+    assert not listed

@@ -168,6 +168,18 @@ def test_report_folder_round_trip_slice_and_compaction(spark, scratch):
             assert len(data) == 1, folder
 
 
+def test_report_directories_hold_nothing_but_their_file(spark, scratch):
+    """A checksum file next to a data file shows Hadoop's writer, which starts processes for each of both."""
+    minutes = [(c, n, datetime(2025, 3, 3, 12, m), 1.5, c) for c in range(3) for n in (None, 4) for m in range(5)]
+    report = spark.createDataFrame(minutes, "campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long")
+    S.write_report(report, f"{scratch}/report")
+    held = [files for folder, _, files in os.walk(f"{scratch}/report") if "minute_timestamp_part=" in folder]
+    assert held == [["report.parquet"]] * 10
+    assert sorted(S.read_report(spark, f"{scratch}/report").select(report.columns).collect(), key=str) == sorted(report.collect(), key=str)
+    with pytest.raises(FileExistsError):
+        S.write_report(report, f"{scratch}/report")
+
+
 def test_folder_written_by_a_stream_can_be_compacted(spark, scratch):
     from viewpulse.streaming.view_streams import start_report
 

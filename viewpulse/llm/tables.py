@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewpulse.session import run_folder
+from viewpulse.session import run_folder, settings
 from viewpulse.sources.landed import table_path
 
 # ASCII white space; everything else belongs to a word.
@@ -51,19 +50,6 @@ class Relay:
             self._made = None
 
 
-@contextmanager
-def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
-    """Change session settings within this block only."""
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None or value.startswith("<") else spark.conf.set(name, value)
-
-
 def restart_stalled_workers(spark: SparkSession, seconds: int) -> AbstractContextManager[None]:
     """Within this block, a Python worker that exchanges no data for so long is ended and its task tried again.
 
@@ -71,7 +57,7 @@ def restart_stalled_workers(spark: SparkSession, seconds: int) -> AbstractContex
     Spark waiting for each other.  ``seconds`` must exceed what one group takes.
     """
     wanted = {"idleTimeoutSeconds": str(seconds), "killOnIdleTimeout": "true"}
-    return _settings(spark, {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in wanted.items()})
+    return settings(spark, {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in wanted.items()})
 
 
 def free_shuffles_early(spark: SparkSession) -> AbstractContextManager[None]:
@@ -80,4 +66,4 @@ def free_shuffles_early(spark: SparkSession) -> AbstractContextManager[None]:
     For jobs that stage one table after the other: their shuffles would otherwise
     stay on disk until the garbage collector of Spark's driver finds them.
     """
-    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

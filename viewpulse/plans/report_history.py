@@ -9,7 +9,6 @@ added again.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,10 @@ from viewpulse.sinks.report_layers import commit_layer, commits, read_layers, wr
 from viewpulse.sinks.report_store import REPORT_FOLDER_SCHEMA, write_quarantine
 
 GROUP = ("campaign_id", "network_id", "minute_timestamp")
-# Next to the report's columns a layer keeps exact sums and what its run added; readers of the report skip them.
-FIGURES_SCHEMA = StructType([*REPORT_FOLDER_SCHEMA.fields, *[StructField(c, LongType()) for c in ("total_duration", "added_count")]])
+# Next to the report's columns a layer keeps exact sums; readers of the report skip them.
+FIGURES_SCHEMA = StructType([*REPORT_FOLDER_SCHEMA.fields, StructField("total_duration", LongType())])
 
+CHANGES_SCHEMA = "run_date date, campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long, added_count long"
 REJECTED_SCHEMA = "topic_partition int, topic_offset long, reject_reason string"
 
 
@@ -47,27 +47,33 @@ def add_day(messages: DataFrame, campaigns: DataFrame, path: str, day: date) ->
 
     # Labels begin with the date, and "~" sorts behind all that follows it.
     days = [str(r.day) for r in new.select(F.to_date("minute_timestamp").alias("day")).distinct().collect()]
-    held = read_layers(spark, path, FIGURES_SCHEMA).where(F.substring("minute_timestamp_part", 1, 10).isin(days))
+    ranges = [(d, f"{d}~") for d in days]
+    held = read_layers(spark, path, FIGURES_SCHEMA, ranges)
     figures = ("total_count", "total_duration", "added_count")
     both = held.select(*GROUP, *figures[:2], F.lit(0).cast("long").alias("added_count")).unionByName(new.withColumn("added_count", F.col("total_count")))
-    merged = both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in figures]).withColumn("avg_duration", F.col("total_duration") / F.col("total_count"))
-    layer = write_layer(merged, path)
+    summed = both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in figures]).withColumn("avg_duration", F.col("total_duration") / F.col("total_count"))
+    merged = common.staged(spark, summed, "merged_day")
+    layer = write_layer(merged.drop("added_count"), path)
+    changed = merged.where("added_count > 0").select(F.lit(day).alias("run_date"), *GROUP, "avg_duration", "total_count", "added_count")
+    changed.write.parquet(f"{path}/changes/{layer}")
     write_quarantine(C.rejected(classified).select("topic_partition", "topic_offset", "reject_reason"), f"{path}/rejected/{layer}")
-    commit_layer(spark, path, layer, [(d, f"{d}~") for d in days] or [("", "")], str(day))
+    commit_layer(spark, path, layer, ranges or [("", "")], str(day))
+
+
+def _published(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
+    """Rows that published runs wrote next to the report."""
+    folders = {f"{path}/{table}/{c.layer}" for c in commits(spark, path)}
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def changes(spark: SparkSession, path: str) -> DataFrame:
     """Every figure that a run changed: its value after the run, and the views the run brought."""
-    runs = {c.layer: c.run for c in commits(spark, path)}
-    parts = [spark.read.schema(FIGURES_SCHEMA).parquet(f"{path}/{layer}").withColumn("run_date", F.lit(run).cast("date")) for layer, run in runs.items()]
-    rows = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], FIGURES_SCHEMA).withColumn("run_date", F.lit(None).cast("date"))
-    return rows.where("added_count > 0").select("run_date", *GROUP, "avg_duration", "total_count", "added_count")
+    return _published(spark, path, "changes", CHANGES_SCHEMA)
 
 
 def rejected_messages(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine of all published runs: position and reason of every rejected message."""
-    published = {f"{path}/rejected/{c.layer}" for c in commits(spark, path)}
-    return spark.read.schema(REJECTED_SCHEMA).parquet(*published) if published else spark.createDataFrame([], REJECTED_SCHEMA)
+    return _published(spark, path, "rejected", REJECTED_SCHEMA)
 
 
 def report_history(spark: SparkSession, folder: str) -> DataFrame:

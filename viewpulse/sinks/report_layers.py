@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewpulse.sinks.report_store import REPORT_FOLDER_SCHEMA, minute_label_at_or_after, write_report
+from viewpulse.sinks.report_store import REPORT_FOLDER_SCHEMA, minute_label_at_or_after, read_report, write_report
 
 COMMIT_SCHEMA = "version long, layer string, first_label string, end_label string, run string"
 FIRST, END = "", "~"  # labels before and after all minutes
@@ -64,17 +64,25 @@ def add_layer(report: DataFrame, path: str, start: datetime | None = None, end:
     commit_layer(report.sparkSession, path, write_layer(report, path), [labels])
 
 
-def read_layers(spark: SparkSession, path: str, schema: StructType = REPORT_FOLDER_SCHEMA) -> DataFrame:
-    """The live report, partition columns included.
+def read_layers(
+    spark: SparkSession, path: str, schema: StructType = REPORT_FOLDER_SCHEMA, ranges: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """The live report, partition columns included; with ``ranges`` only the minutes whose labels lie in one of them.
 
-    Each layer gives the minutes that no newer one covers; only their partition
-    directories are read.
+    Each layer gives the minutes that no newer one covers.  Only layers that have
+    such minutes are listed, once each, and only their partition directories are read.
     """
-    parts, newer = [], []
+    label = F.col("minute_timestamp_part")
+    wanted = [(FIRST, END)] if ranges is None else ranges
+    live, newer = {}, []
     for commit in commits(spark, path):
-        label = F.col("minute_timestamp_part")
-        covered = [(label >= first) & (label < end) for first, end in newer]
-        own = (label >= commit.first_label) & (label < commit.end_label)
-        parts.append(spark.read.schema(schema).parquet(f"{path}/{commit.layer}").where(reduce(lambda a, b: a & ~b, covered, own)))
-        newer.append((commit.first_label, commit.end_label))
+        first, end = commit.first_label, commit.end_label
+        over = [(a, b) for a, b in newer if a < end and first < b]
+        newer.append((first, end))
+        if any(a <= first and end <= b for a, b in over):
+            continue
+        own = [(max(first, a), min(end, b)) for a, b in wanted if a < end and first < b]
+        for a, b in own:
+            live.setdefault(commit.layer, []).append(reduce(lambda x, y: x & ~y, [(label >= c) & (label < d) for c, d in over], (label >= a) & (label < b)))
+    parts = [read_report(spark, f"{path}/{layer}", schema).where(reduce(lambda x, y: x | y, minutes)) for layer, minutes in live.items()]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
