@@ -74,19 +74,11 @@ def report_compaction(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run}/report"
     _minute_report(spark, folder).write.mode("errorifexists").parquet(f"{run}/computed")
     report = spark.read.parquet(f"{run}/computed")
-    # An append-style folder: several writes, each adding files to the same
-    # partitions, as a stream would over successive triggers.
-    keyed = with_partition_keys(report)
-    halves = keyed.withColumn("__half", F.abs(F.hash("campaign_id")) % 2)
-    for half in (0, 1):
-        (
-            halves.filter(F.col("__half") == half)
-            .drop("__half")
-            .transform(S.by_partition_keys)
-            .write.mode("append")
-            .partitionBy(*S.PARTITION_KEYS)
-            .parquet(out)
-        )
+    # An append-style folder: a second write adds files to the same partitions,
+    # as a stream would over successive triggers.
+    half = F.abs(F.hash("campaign_id")) % 2
+    S.write_report(report.where(half == 0), out)
+    S.write_partitions(with_partition_keys(report.where(half == 1)), out, "added")
     compacted = f"{run}/compacted"
     S.compact_report(spark, out, compacted)
     return S.read_report(spark, compacted).select(*FOLDER_COLUMNS)
