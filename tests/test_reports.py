@@ -173,8 +173,10 @@ def test_report_directories_hold_nothing_but_their_file(spark, scratch):
     minutes = [(c, n, datetime(2025, 3, 3, 12, m), 1.5, c) for c in range(3) for n in (None, 4) for m in range(5)]
     report = spark.createDataFrame(minutes, "campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long")
     S.write_report(report, f"{scratch}/report")
-    held = [files for folder, _, files in os.walk(f"{scratch}/report") if "minute_timestamp_part=" in folder]
-    assert held == [["report.parquet"]] * 10
+    S.compact_report(spark, f"{scratch}/report", f"{scratch}/compacted")
+    for name in ("report", "compacted"):
+        held = [files for folder, _, files in os.walk(f"{scratch}/{name}") if "minute_timestamp_part=" in folder]
+        assert held == [["report.parquet"]] * 10
     assert sorted(S.read_report(spark, f"{scratch}/report").select(report.columns).collect(), key=str) == sorted(report.collect(), key=str)
     with pytest.raises(FileExistsError):
         S.write_report(report, f"{scratch}/report")
@@ -194,6 +196,22 @@ def test_folder_written_by_a_stream_can_be_compacted(spark, scratch):
     assert S.read_report(spark, f"{scratch}/report").count() == 2
 
 
+def test_a_repeated_micro_batch_replaces_its_own_files(spark, scratch):
+    from viewpulse.streaming.view_streams import start_report
+
+    schema = "campaign_id int, network_id int, minute_timestamp timestamp, avg_duration double, total_count long"
+    spark.createDataFrame([(1, 3, datetime(2025, 3, 3, 12), 1.0, 1)], schema).write.parquet(f"{scratch}/landing")
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/landing")
+        start_report(stream, f"{scratch}/report", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+        # As if the run had stopped before it noted that the batch was done.
+        for name in ("0", ".0.crc"):
+            os.remove(f"{scratch}/checkpoint/commits/{name}")
+    held = [files for folder, _, files in os.walk(f"{scratch}/report") if "minute_timestamp_part=" in folder]
+    assert held == [["batch-00000000.parquet"]]
+    assert S.read_report(spark, f"{scratch}/report").count() == 1
+
+
 def test_quarantine_replay_forgives_only_missing_fields(spark, scratch):
     from viewpulse.plans.view_reports import replay_quarantine
 
