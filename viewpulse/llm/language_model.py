@@ -33,6 +33,7 @@ START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
 BUCKET_BYTES = 16 << 20
 FREQUENT = 1_000  # a pair is frequent if it makes up at least one in so many tokens, so there are at most so many
 DOCUMENTS = 1_000
+SLICES = 16  # of a bucket, merged one after the other
 WORDS, CONTEXTS, TABLES, PROBABILITY = range(4)  # what a message is about
 COUNTS = "bucket int, words binary, before binary, counts binary"
 PAIRS = "bucket int, words binary, contexts binary, word_at binary, context_at binary, counts binary"
@@ -148,8 +149,13 @@ def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "words", "before", "counts"])
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        words, before = _hashes(b"".join(parts["words"])), _hashes(b"".join(parts["before"]))
-        _, words, before, counts = add(words, before, np.frombuffer(b"".join(parts["counts"]), dtype="<u4"))
+        # Every part is sorted by key, so a slice of the bucket's keys can be merged at a time; only distinct pairs are held in full.
+        rows = [(_hashes(w), _hashes(b), np.frombuffer(c, dtype="<u4")) for w, b, c in zip(parts["words"], parts["before"], parts["counts"], strict=True)]
+        lowest = np.array([((key[0] * SLICES + i) << 64) // (buckets * SLICES) for i in range(1, SLICES)], dtype=np.uint64)
+        edges = [(0, *np.searchsorted(pair_keys(w, b), lowest), len(w)) for w, b, _ in rows]
+        merged = [add(*(np.concatenate([row[c][e[i] : e[i + 1]] for row, e in zip(rows, edges, strict=True)]) for c in range(3)))[1:] for i in range(SLICES) if any(e[i] < e[i + 1] for e in edges)]
+        words, before, counts = (np.concatenate(c) for c in zip(*merged, strict=True))
+        del merged
         words, word_at = np.unique(words, return_inverse=True)
         contexts, context_at = np.unique(before, return_inverse=True)
         order = np.lexsort((context_at, word_at))
