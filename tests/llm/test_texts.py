@@ -9,14 +9,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from viewpulse.llm.components import connected_components
-from viewpulse.llm.hashing import window_hashes, word_hashes
-from viewpulse.llm.language_model import score_documents
+from viewpulse.llm.hashing import batch_word_hashes, window_hashes, word_hashes
+from viewpulse.llm.language_model import PAIRS, Pairs, _list_pairs, _merge_lists, _places, score_documents
 from viewpulse.llm.mixing import fit_rates, mixing_rates
 from viewpulse.llm.near_duplicates import near_duplicate_groups
 from viewpulse.llm.packing import load_tokenizer, pack_documents, read_added_tokens, read_ranks
@@ -182,6 +183,26 @@ def test_language_model_learns_which_words_follow(spark):
     assert all(r.score > 0.5 * r.base_score for r in scores)
 
 
+def test_language_model_lists_a_pair_once_per_part():
+    parts = [[(t or "").encode() for t in texts] for texts in (_texts()[:9], _texts()[9:])]
+    names = [c.split()[0] for c in PAIRS.split(", ")]
+    listed = [_list_pairs(texts, np.arange(len(texts)) % 3 > 0, 1, 1)[0][0] for texts in parts]
+    merged = _merge_lists(pd.DataFrame([(*columns, i) for i, columns in enumerate(listed)], columns=[*names, "part"]))
+    row = next(pd.DataFrame([merged], columns=[*names, "parts", "sizes", "steps"]).itertuples())
+    pairs = Pairs.read(row)
+    counts, own = Counter(), [set(), set()]
+    for i, texts in enumerate(parts):
+        for k, text in enumerate(texts):
+            words = [None, *_lowered(text.decode()), None]
+            own[i] |= set(zip(words, words[1:], strict=False))
+            counts.update({p: n * (k % 3 > 0) for p, n in Counter(zip(words, words[1:], strict=False)).items()})
+    assert sorted(pairs.counts) == sorted(counts.values())
+    assert [(part, len(set(at))) for part, at in _places(row)] == [(i, len(pairs)) for i, pairs in enumerate(own)]
+    # Texts that come again add nothing to what a part sends to the buckets but larger counts.
+    once, often = (sum(map(len, _list_pairs(parts[0] * n, np.ones(9 * n, dtype=bool), 1, 1)[0][0])) for n in (1, 20))
+    assert often <= 1.1 * once
+
+
 def test_text_statistics_match_plain_counts(documents):
     for r in text_statistics(documents).collect():
         text = _texts()[r.doc_id // 3] or ""
@@ -240,6 +261,12 @@ def test_components_of_a_chain(spark):
     assert found == {**{i: 0 for i in range(21)}, 30: 30, 40: 30}
 
 
+def test_words_of_many_texts_hash_as_those_of_each():
+    hashes, sizes = batch_word_hashes([(t or "").encode() for t in _texts()])
+    each = [word_hashes(t) for t in _texts()]
+    assert sizes.tolist() == [len(h) for h in each] and (hashes == np.concatenate(each)).all()
+
+
 def test_words_and_windows_have_their_own_hashes():
     # Two words that agree under every hash that is a polynomial modulo 2**64.
     bits = "".join("ab"[i.bit_count() % 2] for i in range(1024))

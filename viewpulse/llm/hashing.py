@@ -43,7 +43,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: n
     """Hash of every span data[start:end]; equal bytes and seeds have equal hashes wherever they stand."""
     sizes = (ends - starts).astype(np.int64)
     out = mix(sizes.astype(np.uint64) + np.asarray(seeds, dtype=np.uint64))
-    eights = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, dtype=np.uint8)), 8)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, dtype=np.uint8)), strides=(1,))  # from every byte on
     for i in np.flatnonzero(sizes > _LONG):
         own = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
         out[i] = mix(out[i : i + 1] ^ np.frombuffer(own, dtype="<u8"))[0]
@@ -51,7 +51,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: n
     left, place, state = sizes[at], starts[at], out[at]
     while len(at):
         unused = np.maximum(8 - left, 0).astype(np.uint64) * np.uint64(8)
-        state = mix(state ^ (eights[place].view("<u8")[:, 0] << unused))
+        state = mix(state ^ (eights[place] << unused))
         more = left > 8
         if not more.all():
             out[at[~more]] = state[~more]
@@ -106,6 +106,14 @@ def word_hashes(text: str | None) -> np.ndarray:
     return span_hashes(data, *spans_of(~_SPACE[data]))
 
 
+def batch_word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, as ``word_hashes`` gives them, and each text's number of words."""
+    data = np.frombuffer(b" ".join(texts).translate(_LOWER), dtype=np.uint8)
+    starts, ends = spans_of(~_SPACE[data])
+    stops = np.cumsum([len(t) + 1 for t in texts])
+    return span_hashes(data, starts, ends), np.diff(np.searchsorted(starts, stops), prepend=0)
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; fewer words are one run, no words none."""
     size = min(size, len(words))

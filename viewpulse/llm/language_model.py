@@ -6,50 +6,44 @@ sampled by Gibbs sweeps: every sweep seats the customers of each pair of words
 anew, given the table totals of the sweep before.  Probabilities are averaged
 over the last sweeps.
 
-Pairs are dealt to buckets by hash, so that neither a common word nor a common
-context fills one.  A bucket is one group of rows in Spark, and their number
-grows with the text.  Totals of words and contexts are summed in buckets of their
-own, which answer those that asked.  Pairs that make up a fixed share of all
-tokens are few, so the scan scores them itself.
+Texts are read once, in parts.  A part lists its distinct pairs for the buckets
+that hold them and gets their probabilities back in the same order, so what is
+exchanged grows with distinct pairs, not with tokens, and a common pair is one
+entry of a part.  Buckets form a grid, by context down and by word across: no
+common word or context fills one, and each meets only a row or column of them.
+A bucket is one group of rows in Spark, and their number grows with the text.
+Totals of words and contexts are summed in buckets of their own, which answer
+those that asked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.hashing import mix, word_hashes
+from viewpulse.llm.hashing import batch_word_hashes
 from viewpulse.llm.tables import Relay, free_shuffles_early, read_table, restart_stalled_workers, stage
 
 DISCOUNT, STRENGTH = 0.7, 1.0
-START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x5DEECE66D5DEEC00)
+END = np.uint64(0x5DEECE66D5DEEC00)  # of a text; also what the first word of a text follows
 BUCKET_BYTES = 16 << 20
-FREQUENT = 1_000  # a pair is frequent if it makes up at least one in so many tokens, so there are at most so many
-DOCUMENTS = 1_000
-SLICES = 16  # of a bucket, merged one after the other
+PART_BYTES = 8 << 20
 WORDS, CONTEXTS, TABLES, PROBABILITY = range(4)  # what a message is about
-COUNTS = "bucket int, words binary, before binary, counts binary"
-PAIRS = "bucket int, words binary, contexts binary, word_at binary, context_at binary, counts binary"
+PAIRS = "words binary, contexts binary, followers binary, word_at binary, counts binary"
+OWNERS = "part bigint, doc_ids binary, times binary, owners binary"
+LISTS = "parts binary, sizes binary, steps binary"
 MESSAGES = "home int, bucket int, about int, ids binary, numbers binary"
 REPLIES = "bucket int, about int, home int, numbers binary, tokens bigint, served bigint, parents bigint, words bigint"
-SCORES = "bucket int, keys binary, seen binary, probability binary"
-
-
-def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every token and of the one before; the text's end is a token."""
-    words = np.append(word_hashes(text), END)
-    return words, np.concatenate(([START], words[:-1]))
-
-
-def pair_keys(words: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(words + mix(before))
+SCORES = "part bigint, bucket int, seen binary, probability binary"
 
 
 def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -67,17 +61,23 @@ def _ints(data: bytes) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Integers with all their first bytes, then all second ones, and so on: most are small, and runs of zeros compress to nothing."""
-    return np.ascontiguousarray(numbers, dtype="<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
+    """Integers from 0 with all their first bytes, then all second ones, as far as any is used: most are small, and runs of zeros compress to nothing."""
+    used = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([used]) + np.ascontiguousarray(numbers, dtype="<i8").reshape(-1, 1).view(np.uint8).T[:used].tobytes()
 
 
 def _unpacked(parts: Iterable[bytes]) -> np.ndarray:
-    planes = [np.frombuffer(p, dtype=np.uint8).reshape(8, -1).T for p in parts]
-    return np.concatenate([np.empty((0, 8), dtype=np.uint8), *planes]).view("<i8")[:, 0]
+    out = [np.empty(0, dtype="<i8")]
+    for part in parts:
+        planes = np.frombuffer(part, dtype=np.uint8, offset=1).reshape(part[0], -1)
+        numbers = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+        numbers[:, : part[0]] = planes.T
+        out.append(numbers.view("<i8")[:, 0])
+    return np.concatenate(out)
 
 
 class Pairs(NamedTuple):
-    """The pairs of one bucket, by word: its words and contexts once each, and which of them and how many a pair has."""
+    """The pairs of one bucket, by context: its words and contexts once each, and which of them and how many a pair has."""
 
     words: np.ndarray
     contexts: np.ndarray
@@ -87,7 +87,8 @@ class Pairs(NamedTuple):
 
     @classmethod
     def read(cls, row) -> Pairs:
-        return cls(_hashes(row.words), _hashes(row.contexts), *(_unpacked([c]) for c in (row.word_at, row.context_at, row.counts)))
+        followers, word_at, counts = (_unpacked([c]) for c in (row.followers, row.word_at, row.counts))
+        return cls(_hashes(row.words), _hashes(row.contexts), word_at, np.repeat(np.arange(len(followers)), followers), counts)
 
 
 class Totals(NamedTuple):
@@ -122,47 +123,94 @@ def seat(customers: np.ndarray, new_table: np.ndarray, random: np.random.Generat
     return tables
 
 
-def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
-    """Training counts of all pairs, one row per bucket that has any; pairs of other texts count 0.
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Starts of the runs of equal values."""
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
+
 
-    ``texts`` holds doc_id, text and whether to learn from it.
+def _list_pairs(texts: list[bytes], learn: np.ndarray, down: int, across: int) -> tuple[dict[int, tuple[bytes, ...]], bytes, bytes]:
+    """Distinct pairs of some texts by bucket, how often each occurs, and the texts it occurs in.
+
+    Pairs are in order of bucket, context and word.  Their counts leave out texts not to learn from.
     """
+    words, sizes = batch_word_hashes(texts)
+    known, word = np.unique(np.insert(words, np.cumsum(sizes), END), return_inverse=True)
+    context = np.roll(word, 1)  # every text follows the end of another
+    row, column = (np.repeat(np.arange(n), np.diff(_bucket_edges(known, n))) for n in (down, across))
+    pair = ((row[context] * across + column[word]) * len(known) + context) * len(known) + word
+    order = np.argsort(pair, kind="stable")
+    starts = _runs(pair[order])
+    owners = np.repeat(np.arange(len(texts)), sizes + 1)[order]
+    counts = np.add.reduceat(learn[owners].astype(np.int64), starts)
+    word, context = word[order[starts]], context[order[starts]]
+    edges = np.searchsorted(row[context] * across + column[word], np.arange(down * across + 1))
+    lists = {}
+    for bucket, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if x < y:
+            first = _runs(context[x:y])
+            own, word_at = np.unique(word[x:y], return_inverse=True)
+            followers = np.diff(first, append=y - x)
+            lists[bucket] = (known[own].tobytes(), known[context[x:y][first]].tobytes(), *map(_packed, (followers, word_at, counts[x:y])))
+    return lists, _packed(np.diff(starts, append=len(order))), _packed(owners)
+
+
+def _merge_lists(lists: pd.DataFrame) -> tuple[bytes, ...]:
+    """All pairs that parts list for one bucket, and where each part's pairs are among them."""
+    followers = [_unpacked([f]) for f in lists["followers"]]
+    word_at = [_unpacked([w]) for w in lists["word_at"]]
+    sizes = np.array([len(w) for w in word_at])
+    words, of_word = np.unique(_hashes(b"".join(lists["words"])), return_inverse=True)
+    contexts, of_context = np.unique(_hashes(b"".join(lists["contexts"])), return_inverse=True)
+    before = np.cumsum(lists["words"].str.len().to_numpy() // 8)
+    pair = np.repeat(of_context, np.concatenate(followers)) * len(words)
+    pair += of_word[np.concatenate(word_at) + np.repeat(np.append(0, before[:-1]), sizes)]
+    pair, at = np.unique(pair, return_inverse=True)
+    counts = np.bincount(at, _unpacked(lists["counts"])).astype(np.int64)
+    # Both are in the same order, so a part's places only grow.
+    first = np.cumsum(sizes) - sizes
+    steps = np.diff(at, prepend=0)
+    steps[first] = at[first]
+    context, word_at = np.divmod(pair, len(words))
+    merged = words.tobytes(), contexts.tobytes(), *map(_packed, (np.bincount(context), word_at, counts))
+    return *merged, lists["part"].to_numpy().astype(np.int64).tobytes(), _packed(sizes), _packed(steps)
+
+
+def _places(row) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that lists pairs of a bucket, and where they are among the bucket's."""
+    ends = np.cumsum(_unpacked([row.sizes]))
+    for part, steps in zip(_ints(row.parts), np.split(_unpacked([row.steps]), ends[:-1]), strict=True):
+        yield int(part), np.cumsum(steps)
+
+
+def _count_pairs(texts: DataFrame, down: int, across: int) -> DataFrame:
+    """Training counts of all pairs, one row per bucket that has any; pairs of other texts count 0.
 
-    def add(words: np.ndarray, before: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys = pair_keys(words, before)
-        order = np.argsort(keys)
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        first = order[starts]
-        return keys[starts], words[first], before[first], np.add.reduceat(counts[order].astype(np.int64), starts)
+    Rows with a negative bucket say which texts of a part have its pairs.
+    ``texts`` holds doc_id, text (binary) and whether to learn from it.
+    """
+    found = pa.schema([("bucket", pa.int32()), *((c.split()[0], pa.int64() if "bigint" in c else pa.binary()) for c in f"{PAIRS}, {OWNERS}".split(", "))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = turn = TaskContext.get().partitionId()
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2 * DOCUMENTS):
-                part = batch.slice(lo, 2 * DOCUMENTS)
-                found = [tokens_of(t.as_py() or "") for t in part.column(1)]
-                learn = np.repeat(part.column(2).to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
-                keys, words, before, counts = add(*(np.concatenate(c) for c in zip(*found, strict=True)), learn)
-                edges = _bucket_edges(keys, buckets)
-                parts = {b: slice(x, y) for b, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if x < y}
-                columns = [[c[p].tobytes() for p in parts.values()] for c in (words, before, counts.astype("<u4"))]
-                yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "words", "before", "counts"])
-
-    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        # Every part is sorted by key, so a slice of the bucket's keys can be merged at a time; only distinct pairs are held in full.
-        rows = [(_hashes(w), _hashes(b), np.frombuffer(c, dtype="<u4")) for w, b, c in zip(parts["words"], parts["before"], parts["counts"], strict=True)]
-        lowest = np.array([((key[0] * SLICES + i) << 64) // (buckets * SLICES) for i in range(1, SLICES)], dtype=np.uint64)
-        edges = [(0, *np.searchsorted(pair_keys(w, b), lowest), len(w)) for w, b, _ in rows]
-        merged = [add(*(np.concatenate([row[c][e[i] : e[i + 1]] for row, e in zip(rows, edges, strict=True)]) for c in range(3)))[1:] for i in range(SLICES) if any(e[i] < e[i + 1] for e in edges)]
-        words, before, counts = (np.concatenate(c) for c in zip(*merged, strict=True))
-        del merged
-        words, word_at = np.unique(words, return_inverse=True)
-        contexts, context_at = np.unique(before, return_inverse=True)
-        order = np.lexsort((context_at, word_at))
-        row = (key[0], words.tobytes(), contexts.tobytes(), *(_packed(c[order]) for c in (word_at, context_at, counts)))
-        return pd.DataFrame([row], columns=["bucket", *Pairs._fields])
-
-    return texts.mapInArrow(scan, COUNTS).groupBy("bucket").applyInPandas(merge, PAIRS)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            starts = _runs(np.cumsum(sizes, dtype=np.int64) // PART_BYTES)
+            for lo, hi in zip(starts, [*starts[1:], batch.num_rows], strict=False):
+                doc_ids, own, learn = batch.slice(lo, hi - lo).columns
+                lists, times, owners = _list_pairs([t or b"" for t in own.to_pylist()], learn.to_numpy(zero_copy_only=False), down, across)
+                turn += 1
+                part = (task << 32) + turn
+                rows = [(b, *columns, part, None, None, None) for b, columns in lists.items()]
+                rows.append((-1 - turn % (down * across), *[None] * 5, part, doc_ids.to_numpy().astype(np.int64).tobytes(), times, owners))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), found, strict=True)], schema=found)
+
+    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        if key[0] < 0:
+            return rows.assign(parts=None, sizes=None, steps=None)
+        names = [c.split()[0] for c in f"{PAIRS}, {LISTS}".split(", ")]
+        return pd.DataFrame([(key[0], *_merge_lists(rows))], columns=["bucket", *names]).assign(part=None, doc_ids=None, times=None, owners=None)
+
+    return texts.mapInArrow(scan, f"bucket int, {PAIRS}, {OWNERS}").groupBy("bucket").applyInPandas(merge, f"bucket int, {PAIRS}, {OWNERS}, {LISTS}")
 
 
 def _messages(bucket: int, pairs: Pairs, tables: np.ndarray, probability: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -202,13 +250,11 @@ def _answer(messages: DataFrame, totals: Totals | None, turn: int) -> DataFrame:
     return messages.groupBy("home").applyInPandas(run, REPLIES)
 
 
-def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[DataFrame, Totals]:
-    """Per bucket the sorted keys of all pairs with the word's training count and the averaged probability.
-
-    Rows of bucket -1 repeat the frequent pairs.
-    """
-    counted, seating = (Relay(texts.sparkSession, job) for job in ("pair-counts", "seating"))
-    pairs = counted.stage(_count_pairs(texts, buckets))
+def _learn(counted: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[DataFrame, Totals]:
+    """For each part and bucket, in the order of the part's list, the word's training count and the averaged probability."""
+    seating = Relay(counted.sparkSession, "seating")
+    lists = counted.where("bucket >= 0")
+    pairs = lists.select("bucket", *(c.split()[0] for c in PAIRS.split(", ")))
     samples = min(samples, sweeps + 1)
 
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,7 +265,8 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
 
     def step(turn: int, totals: Totals):
         def run(key: tuple, pair: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-            own = Pairs.read(next(pair.itertuples()))
+            row = next(pair.itertuples())
+            own = Pairs.read(row)
             counts = own.counts
             said = [replies[replies["about"] == about].sort_values("home")["numbers"] for about in range(4)]
             seen, served, parents = _unpacked(said[WORDS]).reshape(-1, 3)[own.word_at].T
@@ -231,11 +278,9 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
                 probability = probability + (counts - DISCOUNT * tables + new_table) / (STRENGTH + customers) / samples
             if turn < sweeps:
                 return _messages(key[0], own, seat(counts, new_table, np.random.default_rng([turn, 1, key[0]])), probability, buckets)
-            keys = pair_keys(own.words[own.word_at], own.contexts[own.context_at])
-            order = np.argsort(keys)
-            often = order[counts[order] >= max(1.0, totals.tokens / FREQUENT)]
-            rows = [(b, *(c[chosen].tobytes() for c in (keys, seen, probability.astype("<f4")))) for b, chosen in ((key[0], order), (-1, often))]
-            return pd.DataFrame(rows, columns=["bucket", "keys", "seen", "probability"])
+            probability = probability.astype("<f4")
+            rows = [(part, key[0], _packed(seen[at]), probability[at].tobytes()) for part, at in _places(row)]
+            return pd.DataFrame(rows, columns=["part", "bucket", "seen", "probability"])
 
         return run
 
@@ -243,25 +288,12 @@ def _learn(texts: DataFrame, buckets: int, sweeps: int, samples: int) -> tuple[D
     for turn in range(sweeps + 1):
         replies = seating.stage(_answer(messages, totals, turn))
         totals = Totals(*(n or 0 for n in replies.agg(*[F.sum(c) for c in Totals._fields]).first()))
-        messages = pairs.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(step(turn, totals), MESSAGES if turn < sweeps else SCORES)
+        messages = (pairs if turn < sweeps else lists).groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInPandas(step(turn, totals), MESSAGES if turn < sweeps else SCORES)
     scores = stage(messages, "pair-scores")
     seating.end()
-    counted.end()
     return scores, totals
 
 
-def _lookup(keys: np.ndarray, scores: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of the word and probability of every pair; all are known."""
-    at = np.searchsorted(scores[0], keys)
-    return scores[1][at], scores[2][at].astype(float)
-
-
-def _sums(documents: np.ndarray, n: int, counts: np.ndarray, probability: np.ndarray) -> np.ndarray:
-    """Per document: tokens, known tokens, sum of log10(count + 1), sum of log10 probability."""
-    values = (None, counts > 0, np.log10(counts + 1.0), np.log10(probability))
-    return np.stack([np.bincount(documents, v, n) for v in values], axis=1)
-
-
 def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps: int = 3, samples: int = 2, patience: int = 30) -> DataFrame:
     """Log10 probability of every whole text, by the model and by smoothed word counts.
 
@@ -275,59 +307,31 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, sweeps
     """
     spark = documents.sparkSession
     with restart_stalled_workers(spark, patience), free_shuffles_early(spark):
-        return stage(_scores(documents, held_out, sweeps, samples), "text-scores")
+        counted = Relay(spark, "pair-counts")
+        scores = stage(_scores(documents, held_out, sweeps, samples, counted), "text-scores")
+        counted.end()
+        return scores
 
 
-def _scores(documents: DataFrame, held_out: Column | None, sweeps: int, samples: int) -> DataFrame:
+def _scores(documents: DataFrame, held_out: Column | None, sweeps: int, samples: int, counts: Relay) -> DataFrame:
     learn = F.lit(True) if held_out is None else F.coalesce(~held_out, F.lit(False))
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), learn.alias("learn"))
+    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary").alias("text"), learn.alias("learn"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(48, -(-size // BUCKET_BYTES))
-    model, totals = _learn(texts, buckets, sweeps, samples)
-    often = model.where("bucket < 0").collect()
-    frequent = [np.frombuffer(b"".join(r[c] for r in often), dtype=t) for c, t in (("keys", np.uint64), ("seen", np.int64), ("probability", "<f4"))]
-    order = np.argsort(frequent[0])
-    frequent = tuple(c[order] for c in frequent)
-    names = ["bucket", "doc_ids", "owners", "keys", "sums"]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = TaskContext.get().partitionId()
-        for batch in batches:
-            for lo in range(0, batch.num_rows, DOCUMENTS):
-                part = batch.slice(lo, DOCUMENTS)
-                found = [pair_keys(*tokens_of(t.as_py() or "")) for t in part.column(1)]
-                owners = np.repeat(np.arange(len(found), dtype="<u2"), [len(f) for f in found])
-                keys = np.concatenate(found)
-                here = np.isin(keys, frequent[0])
-                sums = _sums(owners[here], len(found), *_lookup(keys[here], frequent))
-                doc_ids = part.column(0).to_numpy().astype(np.int64)
-                order = np.argsort(keys[~here])
-                keys, owners = keys[~here][order], owners[~here][order]
-                edges = _bucket_edges(keys, buckets)
-                turn += 1
-                rows = [(turn % buckets, doc_ids.tobytes(), None, None, sums.tobytes())]
-                for b, (x, y) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    if x < y:
-                        own, owner = np.unique(owners[x:y], return_inverse=True)
-                        rows.append((b, doc_ids[own].tobytes(), owner.astype("<u2").tobytes(), keys[x:y].tobytes(), None))
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))], names=names)
-
-    def score(parts: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        known = [np.frombuffer(b"".join(own[c]), dtype=t) for c, t in (("keys", np.uint64), ("seen", np.int64), ("probability", "<f4"))]
-        ids, sums = [np.empty(0, dtype=np.int64)], [np.empty((0, 4))]
-        for row in parts.rename(columns={"keys": "keys_"}).itertuples():
-            ids.append(_ints(row.doc_ids))
-            if row.sums is not None:
-                sums.append(np.frombuffer(row.sums).reshape(-1, 4))
-            else:
-                sums.append(_sums(np.frombuffer(row.owners, dtype="<u2"), len(ids[-1]), *_lookup(_hashes(row.keys_), known)))
-        frame = pd.DataFrame(np.concatenate(sums), columns=["n_tokens", "n_known", "seen", "score"])
-        frame.insert(0, "doc_id", np.concatenate(ids))
-        return frame
-
-    packets = texts.mapInArrow(scan, "bucket int, doc_ids binary, owners binary, keys binary, sums binary")
-    own = model.where("bucket >= 0").groupBy("bucket")
-    partial = packets.groupBy("bucket").cogroup(own).applyInPandas(score, "doc_id bigint, n_tokens double, n_known double, seen double, score double")
+    across = isqrt(max(48, -(-size // BUCKET_BYTES)))
+    down = -(-max(48, -(-size // BUCKET_BYTES)) // across)
+    counted = counts.stage(_count_pairs(texts, down, across))
+    scores, totals = _learn(counted, down * across, sweeps, samples)
+
+    def add(owners: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        own, answers = next(owners.itertuples()), answers.sort_values("bucket")
+        times, seen = _unpacked([own.times]), _unpacked(answers["seen"])
+        probability = np.frombuffer(b"".join(answers["probability"]), dtype="<f4").astype(float)
+        doc_ids, texts_of = _ints(own.doc_ids), _unpacked([own.owners])
+        values = {"n_tokens": np.ones(len(seen)), "n_known": seen > 0, "seen": np.log10(seen + 1.0), "score": np.log10(probability)}
+        return pd.DataFrame({"doc_id": doc_ids} | {c: np.bincount(texts_of, np.repeat(v, times), len(doc_ids)) for c, v in values.items()})
+
+    owners = counted.where("bucket < 0").select("part", "doc_ids", "times", "owners").groupBy("part")
+    partial = owners.cogroup(scores.groupBy("part")).applyInPandas(add, "doc_id bigint, n_tokens double, n_known double, seen double, score double")
     scored = partial.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "seen", "score")])
     return scored.select(
         "doc_id",
