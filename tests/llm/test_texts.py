@@ -22,7 +22,7 @@ from viewpulse.llm.mixing import fit_rates, mixing_rates
 from viewpulse.llm.near_duplicates import near_duplicate_groups
 from viewpulse.llm.packing import load_tokenizer, pack_documents, read_added_tokens, read_ranks
 from viewpulse.llm.quality_rules import judged_statistics, text_statistics
-from viewpulse.llm.repeated_passages import cut_repeats
+from viewpulse.llm.repeated_passages import cut_repeats, suffix_ranks
 from viewpulse.llm.stages import cut_repeated_passages, keep_good_documents, keep_one_of_each_group, mix_to_targets
 
 SCHEMA = "doc_id bigint, text string, band string, node bigint"
@@ -97,6 +97,16 @@ def test_repeated_passages_match_every_window(documents, nothing):
     assert cut_repeats(nothing).count() == 0
 
 
+def test_sorted_suffixes_say_which_start_alike():
+    text = ("abcde" * 30 + "x" + "abcde" * 30).encode()
+    for depth, bytes_alike in ((1, 1), (7, 1), (8, 7), (100, 56)):
+        rank, alike, shared = suffix_ranks(np.frombuffer(text, dtype=np.uint8), depth)
+        order = np.argsort(rank)
+        starts = [text[i : i + depth] for i in order]
+        assert starts == sorted(starts) and shared == bytes_alike
+        assert len(set(alike.tolist())) == len({text[i : i + shared] for i in order}) == len({(text[i : i + shared], alike[i]) for i in order})
+
+
 def test_texts_cut_within_a_character_go_on(spark):
     shared = "".join(chr(0x4E00 + i * 7) for i in range(60))
     # The first bytes of "你" and "佰" are equal, so the repeated passage ends within a character.

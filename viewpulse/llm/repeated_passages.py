@@ -5,7 +5,8 @@ seeds, so equal windows have equal seeds wherever they stand.  A run of windows
 with one seed is a region.  Of equal regions only the first needs another look;
 regions that share a seed but differ are compared by a suffix array: the
 Burrows-Wheeler transform extends intervals of common prefixes backwards, one
-byte at a time and breadth first, and stops at ``length``.
+byte at a time and breadth first, and stops at ``length``.  It starts from the
+longest prefixes that sorting the suffixes has compared on its way.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ from viewpulse.llm.hashing import joined_hashes, span_hashes, window_hashes
 from viewpulse.llm.tables import read_table, stage
 
 SEED = 40
-BLOCK_BYTES = 2 << 20
-# A seed with more differing regions than fit into one block is compared by window hashes, which any number of tasks can share.
-CROWD = BLOCK_BYTES // 160
+TEXTS = 16  # cut into regions at once; more leave the processor's cache
+BLOCK_BYTES = 512 << 10  # compared at once; more leave the processor's cache
+# A seed with more differing regions than this is compared by window hashes, which any number of tasks can share.
+CROWD = 13_107
 SPANS = "doc_id bigint, start int, stop int"
 
 
@@ -36,40 +39,54 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[: len(out) - (width - done)], out[width - done :]) if done < width else out
 
 
-def regions_of(data: np.ndarray, length: int, contents: bool = True) -> tuple[np.ndarray, ...]:
-    """Every region of a text of at least ``length`` bytes: seed, whether the seed recurs in it, first window, windows, content hash.
+def regions_of(texts: list[bytes], length: int, contents: bool = True) -> tuple[np.ndarray, ...]:
+    """Every region of texts of at least ``length`` bytes: seed, whether the seed recurs in it, text, first window, windows, content hash.
 
     Content hashes take much of the time and are left out on request.
     """
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    base = np.cumsum(sizes) - sizes
     width = min(SEED, length)
     seeds = window_hashes(data, width)
     reach = length + 1 - width
     lowest = _sliding_minimum(seeds, reach)
-    starts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+    # Windows that reach into the next text make regions of their own, which are left out.
+    new = np.concatenate(([True], lowest[1:] != lowest[:-1]))
+    new[base] = True
+    new[(base + sizes + 1 - length)[:-1]] = True
+    starts = np.flatnonzero(new)
+    text = np.searchsorted(base, starts, side="right") - 1
     stops = np.append(starts[1:], len(lowest))
     # Seeds in the first window, and those that enter with a later one.
     entering = (seeds[reach - 1 :] == lowest).astype(np.int64)
-    times = (seeds[starts[:, None] + np.arange(reach)] == lowest[starts, None]).sum(axis=1)
-    times += np.add.reduceat(entering, starts) - entering[starts]
-    regions = lowest[starts], times > 1, starts, stops - starts
+    later = np.add.reduceat(entering, starts) - entering[starts]
+    within = starts + length <= (base + sizes)[text]
+    starts, stops, text, later = starts[within], stops[within], text[within], later[within]
+    times = later + (np.lib.stride_tricks.sliding_window_view(seeds, reach)[starts] == lowest[starts, None]).sum(axis=1)
+    regions = lowest[starts], times > 1, text, starts - base[text], stops - starts
     return (*regions, joined_hashes(data, seeds, width, starts, stops + (length - 1))) if contents else regions
 
 
-def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
-    """Rank of every suffix by at least its first ``depth`` bytes, all ranks different."""
+def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Rank of every suffix by at least its first ``depth`` bytes, all ranks different.
+
+    Also numbers that are equal for suffixes with the same first bytes, and how many bytes these are: at most ``depth``.
+    """
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
     key = np.zeros(len(data), dtype=np.uint64)
     for i in range(7):
         key = (key << np.uint64(9)) | (padded[i : i + len(data)] + np.uint64(1)) * (np.arange(len(data)) + i < len(data))
-    known = 7
+    known, alike, shared = 7, data, 1
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        order = np.argsort(key)
         rank = np.empty(len(data), dtype=np.int64)
         if known >= depth:
             rank[order] = np.arange(len(data))
-            return rank
+            return rank, alike, shared
+        ordered = key[order]
         rank[order] = np.cumsum(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        alike, shared = rank, known
         key = rank << 32
         key[: len(data) - known] |= rank[known:] if known < len(data) else 0
         known *= 2
@@ -78,20 +95,25 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
 def repeated_windows(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows (start positions in ``data``) whose ``length`` bytes occur at another of the given starts, with a group number.
 
-    Intervals of suffixes with a common prefix start from the last byte of each
+    Intervals of suffixes with a common prefix start from the last bytes of each
     window and are extended backwards; an interval left with one suffix is dropped.
     """
-    rank = suffix_ranks(data, length)
+    rank, alike, shared = suffix_ranks(data, length)
     suffix = np.empty_like(rank)
     suffix[rank] = np.arange(len(data))
     before = data[suffix - 1]  # the transform; position 0 is never extended
     back = rank[suffix - 1]
-    at = np.sort(rank[windows + length - 1])
-    first = data[suffix[at]].astype(np.int64)
-    group = np.cumsum(np.concatenate(([True], first[1:] != first[:-1])))
+
+    def several(at: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        new = np.concatenate(([True], label[1:] != label[:-1]))[: len(at)]
+        kept = ~(new & np.append(new[1:], True)[: len(at)])
+        return at[kept], np.cumsum(new)[kept]
+
+    at = np.sort(rank[windows + length - shared])
+    at, group = several(at, alike[suffix[at]])
     of = np.zeros(len(data), dtype=np.int64)
     alive = np.zeros(len(data), dtype=bool)
-    for _ in range(length - 1):
+    for _ in range(length - shared):
         if not len(at):
             break
         to = back[at]
@@ -99,10 +121,7 @@ def repeated_windows(data: np.ndarray, windows: np.ndarray, length: int) -> tupl
         alive[to] = True
         at = np.flatnonzero(alive)
         alive[at] = False
-        label = of[at]
-        new = np.concatenate(([True], label[1:] != label[:-1]))
-        shared = ~(new & np.append(new[1:], True))
-        at, group = at[shared], np.cumsum(new)[shared]
+        at, group = several(at, of[at])
     return suffix[at], group
 
 
@@ -144,21 +163,15 @@ def _regions(texts: DataFrame, length: int, contents: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 1000):
-                part = batch.slice(lo, 1000)
-                found = [
-                    (*r, np.full(len(r[0]), doc_id))
-                    for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True)
-                    if len(data := np.frombuffer(text.as_py() or b"", dtype=np.uint8)) >= length
-                    for r in [regions_of(data, length, contents)]
-                ]
-                if found:
-                    seed, recurs, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
-                    columns = [pa.array(seed.view(np.int64)), pa.array(recurs)]
-                    if contents:
-                        start, windows, content, doc = rest
-                        columns += [pa.array(start, pa.int32()), pa.array(windows, pa.int32()), pa.array(content.view(np.int64)), pa.array(doc, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, names=list(kept))
+            long = batch.filter(pc.greater_equal(pc.binary_length(batch.column(1)), length))
+            for lo in range(0, long.num_rows, TEXTS):
+                part = long.slice(lo, TEXTS)
+                seed, recurs, text, *rest = regions_of(part.column(1).to_pylist(), length, contents)
+                columns = [pa.array(seed.view(np.int64)), pa.array(recurs)]
+                if contents:
+                    start, windows, content = rest
+                    columns += [pa.array(start, pa.int32()), pa.array(windows, pa.int32()), pa.array(content.view(np.int64)), part.column(0).take(pa.array(text))]
+                yield pa.RecordBatch.from_arrays(columns, names=list(kept))
 
     return texts.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kept.items()))
 
